@@ -1,0 +1,184 @@
+"""End-to-end jobs: each reads a folder of landed tables and returns one result DataFrame.
+
+Every job is ``job(spark, root, **params) -> DataFrame`` and stays lazy; nothing is collected.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from solstice import config
+from solstice.operators import baselines, features, live, power, registry
+from solstice.sources.tables import Tables, current_forecasts, current_readings, current_weather
+
+
+# ---------------------------------------------------------------- shared inputs
+
+
+def _fleet(t: Tables, strict: bool = True) -> DataFrame:
+    return registry.fleet_zones(t.plants, t.regions, t.county_zones, strict=strict)
+
+
+def _labels(t: Tables) -> DataFrame:
+    return features.actuals_hourly(current_readings(t.grid_readings))
+
+
+def _forecasts(t: Tables) -> DataFrame:
+    return current_forecasts(t.issued_forecasts)
+
+
+def _scores(t: Tables) -> DataFrame:
+    return live.forecast_grade(_forecasts(t), _labels(t))
+
+
+# ---------------------------------------------------------------- registry
+
+
+def fleet_zones(spark: SparkSession, root: str) -> DataFrame:
+    """The fleet of each region with each plant's zone; fails on an unmapped county."""
+    t = Tables(spark, root)
+    return _fleet(t).select("plant_id", "region_id", "county", "zone", "capacity_mw_ac")
+
+
+def plant_catalog(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return registry.plant_catalog(_fleet(t))
+
+
+def fleet_profile(spark: SparkSession, root: str) -> DataFrame:
+    return registry.fleet_profile(Tables(spark, root).plants)
+
+
+def audit_registry(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return registry.audit_registry(t.plants, t.regions, t.county_zones)
+
+
+# ---------------------------------------------------------------- power and features
+
+
+def plant_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """AC and clear-sky megawatts for every current plant-hour of every run."""
+    t = Tables(spark, root)
+    return power.plant_estimate(current_weather(t.weather, t.plants), t.plants)
+
+
+def hour_means(spark: SparkSession, root: str) -> DataFrame:
+    """Plant weather as hour means (each hour averaged with the next)."""
+    t = Tables(spark, root)
+    cw = current_weather(t.weather, t.plants)
+    return features.hour_means(cw, list(config.MEASURES), within=["region_id", "plant_id"]).select(
+        "run_time", "valid_time", "lead_hours", "plant_id", *config.MEASURES
+    )
+
+
+def zone_weather(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return features.zone_weather(current_weather(t.weather, t.plants), _fleet(t))
+
+
+def zone_pivot(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return features.zone_pivot(features.zone_weather(current_weather(t.weather, t.plants), _fleet(t)))
+
+
+def zone_power(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return features.zone_power(current_weather(t.weather, t.plants), _fleet(t), t.plants)
+
+
+def local_calendar(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    hours = current_weather(t.weather, t.plants).select("region_id", "valid_time").distinct()
+    return features.local_calendar(hours, t.regions).select(
+        "region_id", "valid_time", "local_date", "local_hour", "day_of_year"
+    )
+
+
+def actuals_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return _labels(Tables(spark, root))
+
+
+def level_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Hour-mean megawatts per run summed to region, zone and county."""
+    t = Tables(spark, root)
+    fleet = _fleet(t)
+    aligned = live.plant_hour_means(current_weather(t.weather, t.plants), fleet, t.plants)
+    return live.level_totals(aligned, fleet)
+
+
+def plant_series(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    fleet = _fleet(t)
+    return live.plant_series(live.plant_hour_means(current_weather(t.weather, t.plants), fleet, t.plants))
+
+
+# ---------------------------------------------------------------- baselines
+
+
+def label_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return baselines.label_history(_forecasts(t), _labels(t), t.regions)
+
+
+def daily_ratio(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return baselines.daily_ratio(baselines.label_history(_forecasts(t), _labels(t), t.regions))
+
+
+def _refs(t: Tables, fc: DataFrame) -> DataFrame:
+    history = baselines.label_history(fc, _labels(t), t.regions)
+    return baselines.reference_day(fc.select("region_id", "run_time").distinct(), baselines.daily_ratio(history))
+
+
+def reference_day(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _refs(t, _forecasts(t))
+
+
+def baseline_clear_sky(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    fc = _forecasts(t)
+    return baselines.baseline_clear_sky(fc, _refs(t, fc)).select(
+        "region_id", "run_time", "valid_time", "baseline_clear_sky_mw"
+    )
+
+
+def baseline_smart(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    fc = _forecasts(t)
+    history = baselines.label_history(fc, _labels(t), t.regions)
+    refs = baselines.reference_day(fc.select("region_id", "run_time").distinct(), baselines.daily_ratio(history))
+    return baselines.baseline_smart(fc, refs, history, t.regions).select(
+        "region_id", "run_time", "valid_time", "baseline_smart_mw"
+    )
+
+
+# ---------------------------------------------------------------- grading and documents
+
+
+def forecast_grade(spark: SparkSession, root: str) -> DataFrame:
+    return _scores(Tables(spark, root)).select(*live.SCORE_COLS)
+
+
+def rolling_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return live.rolling_accuracy(_scores(Tables(spark, root)))
+
+
+def daily_scoreboard(spark: SparkSession, root: str) -> DataFrame:
+    return live.daily_scoreboard(_scores(Tables(spark, root)))
+
+
+def forecast_document(spark: SparkSession, root: str, generated_at: str = "2026-01-01 00:00:00") -> DataFrame:
+    t = Tables(spark, root)
+    return live.forecast_document(_forecasts(t), t.regions, live.rolling_accuracy(_scores(t)), generated_at)
+
+
+def graded_run_curve(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return live.graded_run_curve(_forecasts(t), _scores(t))
+
+
+def run_catalogue(spark: SparkSession, root: str, now: str = "2026-01-01 00:00:00") -> DataFrame:
+    t = Tables(spark, root)
+    return live.run_catalogue(_forecasts(t), _scores(t), now)
