@@ -171,9 +171,7 @@ def actuals_hourly(readings: DataFrame) -> DataFrame:
     ``readings`` are current readings (``region_id, utc_time, solar_mw``). The hour spine runs from
     each region's first to last reading hour; hours without readings have count 0 and null mean.
     """
-    hourly = readings.groupBy("region_id", tc.hour_start("utc_time").alias("valid_time")).agg(
-        F.avg("solar_mw").alias("solar_mw"), F.count("*").cast("int").alias("n_intervals")
-    )
+    hourly = hourly_means(readings)
     span = hourly.groupBy("region_id").agg(F.min("valid_time").alias("lo"), F.max("valid_time").alias("hi"))
     spine = span.select(
         "region_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("valid_time")
@@ -183,6 +181,13 @@ def actuals_hourly(readings: DataFrame) -> DataFrame:
     )
 
 
+def hourly_means(readings: DataFrame) -> DataFrame:
+    """Hourly mean and count of current readings, for hours with at least one reading."""
+    return readings.groupBy("region_id", tc.hour_start("utc_time").alias("valid_time")).agg(
+        F.avg("solar_mw").alias("solar_mw"), F.count("*").cast("int").alias("n_intervals")
+    )
+
+
 def label_join(frame: DataFrame, labels: DataFrame) -> DataFrame:
     """Attach the hourly label on (region_id, valid_time); unlabelled rows survive."""
     return frame.join(labels.select("region_id", "valid_time", "solar_mw", "n_intervals"),

@@ -22,8 +22,12 @@ SCORE_COLS = [
 
 
 def mw(c: str | Column) -> Column:
-    """Megawatts as published: 1 decimal, ties to even."""
-    return F.bround(F.col(c) if isinstance(c, str) else c, 1)
+    """Megawatts as published: 1 decimal, ties to even.
+
+    The value is first rounded to 6 decimals so that summation-order noise (an hour mean landing
+    on -7.149999999999 instead of -7.15) cannot flip a tie.
+    """
+    return F.bround(F.round(F.col(c) if isinstance(c, str) else c, 6), 1)
 
 
 def forecast_grade(forecasts: DataFrame, hourly: DataFrame, min_intervals: int = config.MIN_INTERVALS) -> DataFrame:

@@ -100,16 +100,55 @@ def upsert(batch: DataFrame, path: str, keys: list[str], order: str, values: lis
     return UpsertResult(spark.read.parquet(path), gained, True)
 
 
-def write_run_partitions(df: DataFrame, root: str, partition_cols: tuple[str, ...] = ("region_id", "run_key")) -> None:
+def _staged(df: DataFrame, label: str) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and read it back (cuts lineage to the store)."""
+    spark = df.sparkSession
+    stage = staging_path(spark, label)
+    df.write.mode("overwrite").parquet(stage)
+    return spark.read.parquet(stage)
+
+
+def changed_partitions(batch: DataFrame, root: str, keys: list[str]) -> DataFrame:
+    """Partition keys of ``batch`` whose stored content differs from the batch (new ones included)."""
+    spark = batch.sparkSession
+    if not path_exists(spark, root):
+        return batch.select(*keys).distinct()
+    stored = spark.read.schema(batch.schema).parquet(root).select(*batch.columns)
+    touched = batch.select(*keys).distinct()
+    old = stored.join(touched, keys, "left_semi")
+    return batch.exceptAll(old).select(*keys).union(old.exceptAll(batch).select(*keys)).distinct()
+
+
+def write_run_partitions(df: DataFrame, root: str, partition_cols: tuple[str, ...] = ("region_id", "run_key"),
+                         changed_only: bool = False, keys: list[str] | None = None) -> int:
     """Store each (region, run) as its own partition; rewriting a run replaces only that run.
 
-    The rows are rebalanced on the partition columns: AQE then writes one file per run in the
-    common case and splits a run that holds a large share of the rows over several tasks.
+    With ``changed_only`` the batch is first compared with the store and only partitions whose
+    content would change are written, so replaying a batch writes nothing. The rows are staged in
+    the shared checkpoint folder first (the store may be among the inputs), then rebalanced on the
+    partition columns: AQE writes one file per run in the common case and splits a run that holds
+    a large share of the rows over several tasks. Returns the number of partitions written.
     """
     spark = df.sparkSession
+    cols = list(partition_cols)
+    if changed_only:
+        changed = _staged(changed_partitions(df, root, keys or cols), "changed")
+        n = changed.count()
+        if n == 0:
+            return 0
+        df = df.join(F.broadcast(changed), keys or cols, "left_semi") if n <= 100_000 else df.join(changed, keys or cols, "left_semi")
+    else:
+        n = -1
+    staged = _staged(df, "partitions")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(root)
+        staged.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(root)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return n
+
+
+def quarantine_write(rejected: DataFrame, root: str, partition_cols: tuple[str, ...] = ("run_key",)) -> None:
+    """Keep rejected rows with their reason; a replayed batch replaces its own runs, never appends twice."""
+    write_run_partitions(rejected, root, partition_cols)

@@ -107,3 +107,13 @@ def current_forecasts(issued: DataFrame) -> DataFrame:
     """Current forecasts: latest issue per (region_id, run_time, valid_time)."""
     cur = latest_per_key(issued, ["region_id", "run_time", "valid_time"], "issued_at", FORECAST_VALUES)
     return cur.select("region_id", "run_time", "valid_time", *FORECAST_VALUES, "issued_at")
+
+
+def current_weather_rows(weather: DataFrame) -> DataFrame:
+    """Current weather without the registry: latest landing per (run_time, valid_time, plant_id)."""
+    clean = weather.select(
+        "run_time", "valid_time", "plant_id", "lead_hours", "landed_at",
+        *[null_nan(m).alias(m) for m in MEASURES],
+    )
+    cur = latest_per_key(clean, ["run_time", "valid_time", "plant_id"], "landed_at", ["lead_hours", *MEASURES])
+    return cur.select("run_time", "valid_time", "lead_hours", "plant_id", *MEASURES)
