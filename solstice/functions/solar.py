@@ -73,24 +73,50 @@ def day_number(ts: str | Column) -> Column:
     return F.unix_seconds(_c(ts)) / 86400.0 - 10957.5
 
 
+def refraction(elev: Column) -> Column:
+    """Atmospheric refraction (degrees) at the standard pressure and temperature; 0 below the horizon."""
+    return F.when(
+        elev >= -0.8334,
+        (PRESSURE_HPA / 1010.0) * (283.0 / (273.0 + AIR_TEMP_C)) * 1.02 / (60.0 * tand(elev + 10.3 / (elev + 5.11))),
+    ).otherwise(F.lit(0.0))
+
+
+def sun_stages(ts: str | Column, lat: str, lon: str) -> list[dict[str, Column]]:
+    """Refracted ``zenith`` and ``solar_azimuth`` (degrees from north, eastward), as staged columns.
+
+    Each stage only refers to columns of earlier stages, so every intermediate angle is computed
+    once per row and the generated code stays small. Helper columns start with ``_sun``.
+    """
+    n, la, lo = F.col("_sun_n"), F.col(lat), F.col(lon)
+    m = 357.528 + 0.9856003 * n
+    lam, eps = F.col("_sun_lam"), F.col("_sun_eps")
+    dec, ha, elev = F.col("_sun_dec"), F.col("_sun_ha"), F.col("_sun_elev")
+    return [
+        {"_sun_n": day_number(ts)},
+        {"_sun_lam": 280.460 + 0.9856474 * n + 1.915 * sind(m) + 0.020 * sind(2 * m), "_sun_eps": 23.439 - 4e-7 * n},
+        {"_sun_ra": atan2d(cosd(eps) * sind(lam), cosd(lam)), "_sun_dec": asind(sind(eps) * sind(lam))},
+        {"_sun_ha": 280.46061837 + 360.98564736629 * n + lo - F.col("_sun_ra")},
+        {
+            "_sun_elev": asind(sind(la) * sind(dec) + cosd(la) * cosd(dec) * cosd(ha)),
+            "solar_azimuth": F.pmod(180.0 + atan2d(sind(ha), cosd(ha) * sind(la) - tand(dec) * cosd(la)), F.lit(360.0)),
+        },
+        {"zenith": 90.0 - elev - refraction(elev)},
+    ]
+
+
 def sun_angles(ts: str | Column, lat: str | Column, lon: str | Column) -> dict[str, Column]:
-    """Refracted zenith and azimuth (degrees from north, eastward) of the sun."""
+    """Refracted zenith and azimuth as single expressions (for one-off use on small frames)."""
     n = day_number(ts)
-    lat, lon = _c(lat), _c(lon)
+    la, lo = _c(lat), _c(lon)
     m = 357.528 + 0.9856003 * n
     lam = 280.460 + 0.9856474 * n + 1.915 * sind(m) + 0.020 * sind(2 * m)
     eps = 23.439 - 4e-7 * n
     ra = atan2d(cosd(eps) * sind(lam), cosd(lam))
     dec = asind(sind(eps) * sind(lam))
-    hour_angle = 280.46061837 + 360.98564736629 * n + lon - ra
-    elev = asind(sind(lat) * sind(dec) + cosd(lat) * cosd(dec) * cosd(hour_angle))
-    azimuth = F.pmod(180.0 + atan2d(sind(hour_angle), cosd(hour_angle) * sind(lat) - tand(dec) * cosd(lat)), F.lit(360.0))
-    refraction = F.when(
-        elev >= -0.8334,
-        (PRESSURE_HPA / 1010.0) * (283.0 / (273.0 + AIR_TEMP_C)) * 1.02
-        / (60.0 * tand(elev + 10.3 / (elev + 5.11))),
-    ).otherwise(F.lit(0.0))
-    return {"zenith": 90.0 - elev - refraction, "solar_azimuth": azimuth}
+    ha = 280.46061837 + 360.98564736629 * n + lo - ra
+    elev = asind(sind(la) * sind(dec) + cosd(la) * cosd(dec) * cosd(ha))
+    az = F.pmod(180.0 + atan2d(sind(ha), cosd(ha) * sind(la) - tand(dec) * cosd(la)), F.lit(360.0))
+    return {"zenith": 90.0 - elev - refraction(elev), "solar_azimuth": az}
 
 
 def cos_zenith(zenith: str | Column) -> Column:
@@ -98,59 +124,49 @@ def cos_zenith(zenith: str | Column) -> Column:
     return F.when(z < DARK_ZENITH, cosd(z)).otherwise(F.lit(0.0))
 
 
-def tracker_angles(
-    zenith: str | Column,
-    azimuth: str | Column,
-    axis_tilt: Column,
-    limit: Column,
-    gcr: float = GROUND_COVER_RATIO,
-) -> dict[str, Column]:
-    """Surface tilt and azimuth of a north-south single-axis tracker with backtracking."""
-    z, a_sun = _c(zenith), _c(azimuth)
-    ideal = atan2d(
-        sind(z) * sind(a_sun - 180.0),
-        sind(z) * cosd(a_sun - 180.0) * sind(axis_tilt) + cosd(z) * cosd(axis_tilt),
-    )
-    k = F.abs(cosd(ideal)) / gcr
-    rot = F.when(k < 1.0, ideal - F.signum(ideal) * acosd(k)).otherwise(ideal)
-    rot = F.least(F.greatest(rot, -limit), limit)
-    tilt = acosd(cosd(rot) * cosd(axis_tilt))
-    surf_az = F.pmod(180.0 + atan2d(sind(rot), cosd(rot) * sind(axis_tilt)), F.lit(360.0))
-    return {"surface_tilt": tilt, "surface_azimuth": surf_az}
-
-
-def orientation(
-    tracking: str | Column,
-    tilt: str | Column,
-    azimuth: str | Column,
-    zenith: str | Column,
-    solar_azimuth: str | Column,
-    gcr: float = GROUND_COVER_RATIO,
-    limit: float = TRACKER_LIMIT,
-    axis_tilt_max: float = TRACKER_AXIS_TILT_MAX,
-) -> dict[str, Column]:
-    """Panel tilt and azimuth by mount type; a dark hour rests flat facing south.
+def orientation_stages(
+    tracking: str, tilt: str, azimuth: str, zenith: str = "zenith", solar_azimuth: str = "solar_azimuth",
+    gcr: float = GROUND_COVER_RATIO, limit: float = TRACKER_LIMIT, axis_tilt_max: float = TRACKER_AXIS_TILT_MAX,
+) -> list[dict[str, Column]]:
+    """Panel ``surface_tilt`` and ``surface_azimuth`` by mount type, as staged columns.
 
     Fixed mounts use the registry angles, dual-axis trackers face the sun, single-axis and unknown
-    mounts track on a north-south axis. A reported tilt up to ``axis_tilt_max`` is the axis tilt;
-    above it, the axis is flat and the tilt is the rotation limit. Another mount type fails.
+    mounts track on a north-south axis with backtracking (Marion & Dobos; Anderson & Mikofski). A
+    reported tilt up to ``axis_tilt_max`` is the axis tilt; above it, the axis is flat and the tilt
+    is the rotation limit. A dark hour rests flat facing south. Another mount type fails the query.
     """
-    trk, tl, az, z, sa = _c(tracking), _c(tilt), _c(azimuth), _c(zenith), _c(solar_azimuth)
-    axis_tilt = F.when(tl <= axis_tilt_max, tl).otherwise(F.lit(0.0))
-    rot_limit = F.when(tl <= axis_tilt_max, F.lit(limit)).otherwise(tl)
-    tracked = tracker_angles(z, sa, axis_tilt, rot_limit, gcr)
+    trk, tl, az, z, sa = F.col(tracking), F.col(tilt), F.col(azimuth), F.col(zenith), F.col(solar_azimuth)
+    axis, lim, ideal, rot = F.col("_trk_axis"), F.col("_trk_limit"), F.col("_trk_ideal"), F.col("_trk_rot")
+    k = F.abs(cosd(ideal)) / gcr
+    backtracked = F.when(k < 1.0, ideal - F.signum(ideal) * acosd(k)).otherwise(ideal)
     dark = z >= DARK_ZENITH
     single = trk.isin("single_axis", "unknown")
-    bad = F.raise_error(F.concat(F.lit("unsupported tracking type: "), F.coalesce(trk, F.lit("null"))))
-    s_tilt = (
-        F.when(dark, F.lit(0.0)).when(trk == "fixed", tl).when(trk == "dual_axis", z)
-        .when(single, tracked["surface_tilt"]).otherwise(bad.cast("double"))
-    )
-    s_az = (
-        F.when(dark, F.lit(180.0)).when(trk == "fixed", az).when(trk == "dual_axis", sa)
-        .when(single, tracked["surface_azimuth"]).otherwise(bad.cast("double"))
-    )
-    return {"surface_tilt": s_tilt, "surface_azimuth": s_az}
+    bad = F.raise_error(F.concat(F.lit("unsupported tracking type: "), F.coalesce(trk, F.lit("null")))).cast("double")
+    return [
+        {
+            "_trk_axis": F.when(tl <= axis_tilt_max, tl).otherwise(F.lit(0.0)),
+            "_trk_limit": F.when(tl <= axis_tilt_max, F.lit(limit)).otherwise(tl),
+        },
+        {"_trk_ideal": atan2d(sind(z) * sind(sa - 180.0), sind(z) * cosd(sa - 180.0) * sind(axis) + cosd(z) * cosd(axis))},
+        {"_trk_rot": F.least(F.greatest(backtracked, -lim), lim)},
+        {
+            "surface_tilt": F.when(dark, F.lit(0.0)).when(trk == "fixed", tl).when(trk == "dual_axis", z)
+            .when(single, acosd(cosd(rot) * cosd(axis))).otherwise(bad),
+            "surface_azimuth": F.when(dark, F.lit(180.0)).when(trk == "fixed", az).when(trk == "dual_axis", sa)
+            .when(single, F.pmod(180.0 + atan2d(sind(rot), cosd(rot) * sind(axis)), F.lit(360.0))).otherwise(bad),
+        },
+    ]
+
+
+def incidence_stage(zenith: str = "zenith", solar_azimuth: str = "solar_azimuth", surface_tilt: str = "surface_tilt",
+                    surface_azimuth: str = "surface_azimuth") -> dict[str, Column]:
+    """Geometry shared by every sky: cos(zenith), cos(angle of incidence) floored at 0, cos(tilt)."""
+    z, sa, st, saz = F.col(zenith), F.col(solar_azimuth), F.col(surface_tilt), F.col(surface_azimuth)
+    return {
+        "_cos_z": cosd(z),
+        "_cos_aoi": F.greatest(cosd(z) * cosd(st) + sind(z) * sind(st) * cosd(sa - saz), F.lit(0.0)),
+        "_cos_tilt": cosd(st),
+    }
 
 
 def extraterrestrial(ts: str | Column) -> Column:
@@ -166,20 +182,20 @@ def _floor0(x: Column) -> Column:
 
 
 def plane_irradiance(
-    ghi: str | Column, dni: str | Column, dhi: str | Column,
-    zenith: str | Column, solar_azimuth: str | Column,
-    surface_tilt: str | Column, surface_azimuth: str | Column, e0: str | Column,
-    albedo: float = ALBEDO,
+    ghi: str | Column, dni: str | Column, dhi: str | Column, zenith: str | Column, e0: str | Column,
+    cos_z: str = "_cos_z", cos_aoi: str = "_cos_aoi", cos_tilt: str = "_cos_tilt", albedo: float = ALBEDO,
 ) -> Column:
-    """Plane-of-array irradiance (Hay-Davies sky diffuse). Dark, null or NaN input gives 0."""
+    """Plane-of-array irradiance (Hay-Davies sky diffuse). Dark, null or NaN input gives 0.
+
+    Uses the shared geometry of ``incidence_stage``.
+    """
     g, b_, d = _floor0(_c(ghi)), _floor0(_c(dni)), _floor0(_c(dhi))
-    z, sa, st, saz, e = _c(zenith), _c(solar_azimuth), _c(surface_tilt), _c(surface_azimuth), _c(e0)
-    aoi_cos = F.greatest(cosd(z) * cosd(st) + sind(z) * sind(st) * cosd(sa - saz), F.lit(0.0))
+    z, e, cz, ca, ct = _c(zenith), _c(e0), F.col(cos_z), F.col(cos_aoi), F.col(cos_tilt)
     ai = b_ / e
-    beam = b_ * aoi_cos
-    iso = F.greatest(d * (1.0 - ai) * (1.0 + cosd(st)) / 2.0, F.lit(0.0))
-    circum = d * ai * aoi_cos / F.greatest(cosd(z), F.lit(0.01745))
-    ground = albedo * g * (1.0 - cosd(st)) / 2.0
+    beam = b_ * ca
+    iso = F.greatest(d * (1.0 - ai) * (1.0 + ct) / 2.0, F.lit(0.0))
+    circum = d * ai * ca / F.greatest(cz, F.lit(0.01745))
+    ground = albedo * g * (1.0 - ct) / 2.0
     return F.when(z < DARK_ZENITH, beam + iso + circum + ground).otherwise(F.lit(0.0))
 
 
@@ -205,14 +221,22 @@ def ac_power(dc_mw: str | Column, ac_capacity: str | Column) -> Column:
     return F.when(p > 0, ac).otherwise(F.when(p.isNull(), F.lit(None).cast("double")).otherwise(F.lit(0.0)))
 
 
+def air_mass(zenith: str | Column) -> Column:
+    """Kasten & Young relative air mass, with the zenith capped at the dark limit."""
+    zz = F.least(_c(zenith), F.lit(DARK_ZENITH))
+    return 1.0 / (cosd(zz) + 0.50572 * F.pow(96.07995 - zz, F.lit(-1.6364)))
+
+
 def clear_sky(zenith: str | Column, e0: str | Column, turbidity: str | Column | float = DEFAULT_LINKE_TURBIDITY,
-              scale: float = CLEAR_SKY_SCALE) -> dict[str, Column]:
-    """Scaled Ineichen-Perez clear-sky global, beam and diffuse irradiance; 0 when dark."""
+              scale: float = CLEAR_SKY_SCALE, air_mass_col: str | None = None) -> dict[str, Column]:
+    """Scaled Ineichen-Perez clear-sky global, beam and diffuse irradiance; 0 when dark.
+
+    With ``air_mass_col`` the air mass is read from that (staged) column instead of recomputed.
+    """
     z, e, tl = _c(zenith), _c(e0), _c(turbidity)
     cz = cos_zenith(z)
     dark = z >= DARK_ZENITH
-    zz = F.least(z, F.lit(DARK_ZENITH))
-    am = 1.0 / (cosd(zz) + 0.50572 * F.pow(96.07995 - zz, F.lit(-1.6364)))
+    am = F.col(air_mass_col) if air_mass_col else air_mass(z)
     ghi = 0.868 * e * cz * F.exp(-0.0387 * am * tl)
     dni = F.least(
         0.827 * e * F.exp(-0.09 * am * (tl - 1.0)),

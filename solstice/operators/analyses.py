@@ -117,14 +117,16 @@ def clear_sky_scale_fit(weather: DataFrame, plants: DataFrame, max_tcdc: float =
                         min_clear_ghi: float = 50.0,
                         turbidity: float = solar.DEFAULT_LINKE_TURBIDITY) -> DataFrame:
     """Median of forecast global irradiance over the unscaled clear sky on nearly cloudless hours."""
-    pos = power.panel_orientation(power.sun_position(weather, plants))
-    sky = solar.clear_sky("zenith", "e0", turbidity, scale=1.0)
-    rows = pos.withColumn("_clear", sky["dswrf"]).filter(
-        (F.col("tcdc") < max_tcdc) & (F.col("_clear") > min_clear_ghi) & F.col("dswrf").isNotNull()
-    )
-    r = F.col("dswrf") / F.col("_clear")
+    cloudless = weather.filter((F.col("tcdc") < max_tcdc) & F.col("dswrf").isNotNull())
+    pos = power.sun_position(cloudless, plants).withColumn("e0", solar.extraterrestrial("valid_time"))
+    pos = pos.withColumn("_air_mass", solar.air_mass("zenith"))
+    sky = solar.clear_sky("zenith", "e0", turbidity, scale=1.0, air_mass_col="_air_mass")
+    # The clear-sky cut is applied inside the aggregate, not as a filter: a filter would be pushed
+    # below the projection with the whole sun-position expression inlined into it.
+    rows = pos.withColumn("_clear", sky["dswrf"])
+    r = F.when(F.col("_clear") > min_clear_ghi, F.col("dswrf") / F.col("_clear"))
     return rows.groupBy("region_id").agg(
-        F.count("*").alias("n"),
+        F.count(r).alias("n"),
         _median(r).alias("scale"),
         F.percentile(r, 0.25).alias("p25"),
         F.percentile(r, 0.75).alias("p75"),

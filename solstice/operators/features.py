@@ -27,22 +27,25 @@ def fleet_weather(weather: DataFrame, fleet: DataFrame) -> DataFrame:
     return weather.join(fleet_dimension(fleet), ["plant_id", "region_id"])
 
 
-def runs_missing_plants(weather: DataFrame, fleet: DataFrame) -> DataFrame:
+def runs_missing_plants(presence: DataFrame, fleet: DataFrame) -> DataFrame:
     """Runs in which some fleet plant has no row at all: (region_id, run_time, present, expected).
 
-    The check is per run: a plant present in other runs does not cover a run it is absent from.
+    ``presence`` holds (region_id, run_time, plant_id) rows, repeats allowed: the landed weather's
+    keys are enough, since choosing the current landing never removes a key. The check is per run:
+    a plant present in other runs does not cover a run it is absent from.
     """
     present = (
-        fleet_weather(weather, fleet).select("region_id", "run_time", "plant_id").distinct()
+        presence.select("region_id", "run_time", "plant_id").distinct()
+        .join(fleet_dimension(fleet).select("plant_id", "region_id"), ["plant_id", "region_id"])
         .groupBy("region_id", "run_time").agg(F.count("*").alias("present"))
     )
     expected = fleet.groupBy("region_id").agg(F.count("*").alias("expected"))
     return present.join(F.broadcast(expected), "region_id").filter(F.col("present") < F.col("expected"))
 
 
-def complete_runs(weather: DataFrame, fleet: DataFrame) -> DataFrame:
+def complete_runs(weather: DataFrame, fleet: DataFrame, presence: DataFrame | None = None) -> DataFrame:
     """Current weather of the runs in which every fleet plant has at least one row."""
-    bad = runs_missing_plants(weather, fleet).select("region_id", "run_time")
+    bad = runs_missing_plants(weather if presence is None else presence, fleet).select("region_id", "run_time")
     return weather.join(bad, ["region_id", "run_time"], "left_anti")
 
 
@@ -51,13 +54,13 @@ def _weighted(value: str, weight: Column) -> tuple[Column, Column]:
     return F.sum(v * weight), F.sum(F.when(v.isNotNull(), weight))
 
 
-def zone_weather(weather: DataFrame, fleet: DataFrame) -> DataFrame:
+def zone_weather(weather: DataFrame, fleet: DataFrame, presence: DataFrame | None = None) -> DataFrame:
     """Capacity-weighted weather means per zone and for the fleet, per region, run and hour.
 
     Means are renormalised over plants with a value that hour; plants not yet operating still
     weigh. Runs missing a fleet plant are left out (see ``runs_missing_plants``).
     """
-    rows = fleet_weather(complete_runs(weather, fleet), fleet)
+    rows = fleet_weather(complete_runs(weather, fleet, presence), fleet)
     cap = F.col("capacity_mw_ac")
     aggs = []
     for m in config.ZONE_MEASURES:
@@ -103,14 +106,14 @@ def zone_power(weather: DataFrame, fleet: DataFrame, plants: DataFrame) -> DataF
 
 
 def zone_features_wide(weather: DataFrame, fleet: DataFrame, plants: DataFrame,
-                       zones: list[str] = config.ZONES) -> DataFrame:
+                       zones: list[str] = config.ZONES, presence: DataFrame | None = None) -> DataFrame:
     """Zone weather and zone power as one wide row per (region, run, hour), in one aggregation.
 
     Plant rows go through the physics and are summed straight into ``{zone}_{var}`` columns with
     conditional sums, so the weather is shuffled once (map-side combined) into region-run-hour rows.
     Weather means of an empty zone are null, its power 0.
     """
-    complete = complete_runs(weather, fleet)
+    complete = complete_runs(weather, fleet, presence)
     est = power.plant_estimate(
         fleet_weather(complete, fleet).drop("zone", "capacity_mw_ac"), plants,
         keep=("dswrf", "tcdc", "t2m", "w10m"),

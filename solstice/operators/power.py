@@ -25,18 +25,26 @@ def plant_dimension(plants: DataFrame) -> DataFrame:
     return bounded_broadcast(plants.select(*PLANT_GEOMETRY))
 
 
+def staged(df: DataFrame, stages: list[dict]) -> DataFrame:
+    """Apply column stages in order; each stage only refers to columns of earlier ones."""
+    for stage in stages:
+        df = df.withColumns(stage)
+    return df
+
+
 def sun_position(weather: DataFrame, plants: DataFrame) -> DataFrame:
     """Adds plant geometry, refracted ``zenith``, ``solar_azimuth`` and ``cos_zenith``."""
     joined = weather.join(plant_dimension(plants), "plant_id")
-    angles = solar.sun_angles("valid_time", "latitude", "longitude")
-    return joined.withColumns(angles).withColumn("cos_zenith", solar.cos_zenith("zenith"))
+    df = staged(joined, solar.sun_stages("valid_time", "latitude", "longitude"))
+    df = df.drop(*[c for c in df.columns if c.startswith("_sun_")])
+    return df.withColumn("cos_zenith", solar.cos_zenith("zenith"))
 
 
 def panel_orientation(positioned: DataFrame) -> DataFrame:
-    """Adds ``surface_tilt`` and ``surface_azimuth`` by mount type."""
-    return positioned.withColumns(
-        solar.orientation("tracking", "tilt", "azimuth", "zenith", "solar_azimuth")
-    ).withColumn("e0", solar.extraterrestrial("valid_time"))
+    """Adds ``surface_tilt``, ``surface_azimuth``, the shared incidence geometry and ``e0``."""
+    df = staged(positioned, solar.orientation_stages("tracking", "tilt", "azimuth"))
+    df = df.drop(*[c for c in df.columns if c.startswith("_trk_")])
+    return df.withColumns(solar.incidence_stage()).withColumn("e0", solar.extraterrestrial("valid_time"))
 
 
 def _sky_power(df: DataFrame, ghi: str, dni: str, dhi: str, prefix: str) -> DataFrame:
@@ -44,9 +52,7 @@ def _sky_power(df: DataFrame, ghi: str, dni: str, dhi: str, prefix: str) -> Data
     poa = f"{prefix}poa"
     cell = f"{prefix}cell_c"
     dc = f"{prefix}dc_mw"
-    df = df.withColumn(
-        poa, solar.plane_irradiance(ghi, dni, dhi, "zenith", "solar_azimuth", "surface_tilt", "surface_azimuth", "e0")
-    )
+    df = df.withColumn(poa, solar.plane_irradiance(ghi, dni, dhi, "zenith", "e0"))
     df = df.withColumn(cell, solar.cell_temperature(poa, "t2m", "w10m"))
     df = df.withColumn(
         dc,
@@ -58,17 +64,15 @@ def _sky_power(df: DataFrame, ghi: str, dni: str, dhi: str, prefix: str) -> Data
 
 
 def plane_irradiance(oriented: DataFrame) -> DataFrame:
-    return oriented.withColumn(
-        "poa",
-        solar.plane_irradiance("dswrf", "dni", "dhi", "zenith", "solar_azimuth", "surface_tilt", "surface_azimuth", "e0"),
-    )
+    return oriented.withColumn("poa", solar.plane_irradiance("dswrf", "dni", "dhi", "zenith", "e0"))
 
 
 def clear_sky_irradiance(oriented: DataFrame, turbidity: float = solar.DEFAULT_LINKE_TURBIDITY,
                          scale: float = solar.CLEAR_SKY_SCALE) -> DataFrame:
     """Adds ``clear_dswrf``, ``clear_dni``, ``clear_dhi``: the scaled clear sky at each plant-hour."""
-    sky = solar.clear_sky("zenith", "e0", turbidity, scale)
-    return oriented.withColumns({f"clear_{k}": v for k, v in sky.items()})
+    df = oriented.withColumn("_air_mass", solar.air_mass("zenith"))
+    sky = solar.clear_sky("zenith", "e0", turbidity, scale, air_mass_col="_air_mass")
+    return df.withColumns({f"clear_{k}": v for k, v in sky.items()}).drop("_air_mass")
 
 
 def plant_estimate(weather: DataFrame, plants: DataFrame, turbidity: float = solar.DEFAULT_LINKE_TURBIDITY,

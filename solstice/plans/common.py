@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from solstice.operators import baselines, evaluation, features, live, registry
-from solstice.sources.tables import Tables, current_forecasts, current_readings, current_weather
+from solstice.sources.tables import Tables, current_forecasts, current_readings, current_weather, plant_regions
 
 
 def fleet(t: Tables, strict: bool = True) -> DataFrame:
@@ -18,6 +18,11 @@ def weather(t: Tables) -> DataFrame:
     return current_weather(t.weather, t.plants)
 
 
+def presence(t: Tables) -> DataFrame:
+    """(region_id, run_time, plant_id) of every landed weather key: which plants each run holds."""
+    return t.weather.select("run_time", "plant_id").distinct().join(plant_regions(t.plants), "plant_id")
+
+
 def labels(t: Tables) -> DataFrame:
     """Hourly labels from the current five-minute readings, empty hours filled in."""
     return features.actuals_hourly(current_readings(t.grid_readings))

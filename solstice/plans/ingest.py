@@ -308,9 +308,11 @@ SELECT p.region_id, p.year, p.hours, p.negative_hours, p.high_hours, coalesce(m.
        CAST(NULL AS DOUBLE) AS mean_gwh_per_year
 FROM per_year p LEFT JOIN miss_year m ON m.region_id = p.region_id AND m.year = p.year
 UNION ALL
-SELECT p.region_id, CAST(NULL AS INTEGER) AS year, sum(hours), sum(negative_hours), sum(high_hours),
-       (SELECT count(*) FROM miss WHERE miss.region_id = p.region_id), sum(gwh), sum(gwh) / count(*)
-FROM per_year p GROUP BY p.region_id
+SELECT t.region_id, CAST(NULL AS INTEGER) AS year, t.hours, t.negative_hours, t.high_hours,
+       coalesce(m.missing_days, 0) AS missing_days, t.gwh, t.gwh / t.years AS mean_gwh_per_year
+FROM (SELECT region_id, sum(hours) AS hours, sum(negative_hours) AS negative_hours, sum(high_hours) AS high_hours,
+             sum(gwh) AS gwh, count(*) AS years FROM per_year GROUP BY 1) t
+LEFT JOIN (SELECT region_id, count(*) AS missing_days FROM miss GROUP BY 1) m ON m.region_id = t.region_id
 """
 
 
@@ -321,10 +323,16 @@ def audit_monthly_generation(spark: SparkSession, root: str) -> DataFrame:
     return audits.audit_monthly_generation(ingest.monthly_generation(t.generation_sheet), cells, t.plants)
 
 
-AUDIT_MONTHLY_GENERATION_SQL = "WITH " + MONTHLY_GENERATION_SQL.strip()[len("WITH "):].replace(
-    "SELECT plant_id, month, sum(v) AS net_generation_mwh FROM cells WHERE v IS NOT NULL GROUP BY 1, 2",
-    "), m AS (SELECT plant_id, month, sum(v) AS v FROM cells WHERE v IS NOT NULL GROUP BY 1, 2",
-) + """)
+AUDIT_MONTHLY_GENERATION_SQL = """
+WITH cells AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT plant_id, make_timestamptz(report_year, {i}, 1, 0, 0, 0, 'UTC') AS month, "
+    f"TRY_CAST(trim(netgen_{m}) AS DOUBLE) AS v FROM generation_sheet WHERE upper(trim(fuel_code)) = 'SUN'"
+    for i, m in enumerate(_MONTH_NAMES, start=1)
+) + """
+), m AS (
+  SELECT plant_id, month, sum(v) AS v FROM cells WHERE v IS NOT NULL GROUP BY 1, 2
+)
 SELECT (SELECT count(*) FROM m) AS rows, (SELECT count(DISTINCT plant_id) FROM m) AS plants,
        (SELECT min(month) FROM m) AS first, (SELECT max(month) FROM m) AS last,
        (SELECT count(*) FROM m WHERE v < 0) AS negative_months,

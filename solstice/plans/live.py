@@ -209,22 +209,22 @@ def walk_forward_calibration(spark: SparkSession, root: str, windows: tuple[int,
 
 WALK_FORWARD_CALIBRATION_SQL = _SCORED + """,
 sd AS (SELECT *, CAST(timezone('UTC', valid_time) AS DATE) AS day FROM scores),
-w AS (SELECT unnest([14, 30, 60]) AS window),
+w AS (SELECT unnest([14, 30, 60]) AS "window"),
 days AS (SELECT DISTINCT region_id, day FROM sd),
 offs AS (
-  SELECT d.region_id, w.window, d.day, count(*) AS m,
+  SELECT d.region_id, w."window", d.day, count(*) AS m,
          quantile_cont(-s.error_mw / s.fleet_clear_mw, 0.1) AS lo, quantile_cont(-s.error_mw / s.fleet_clear_mw, 0.9) AS hi
   FROM days d CROSS JOIN w JOIN sd s ON s.region_id = d.region_id AND s.fleet_clear_mw > 0
-    AND s.day >= d.day - w.window AND s.day <= d.day - 1
+    AND s.day >= d.day - w."window" AND s.day <= d.day - 1
   GROUP BY 1, 2, 3 HAVING count(*) >= 150
 ),
 j AS (
-  SELECT o.region_id, o.window, s.day, s.solar_mw,
+  SELECT o.region_id, o."window", s.day, s.solar_mw,
          list_sort([s.p50_mw + o.lo * s.fleet_clear_mw, s.p50_mw, s.p50_mw + o.hi * s.fleet_clear_mw]) AS t
   FROM offs o JOIN sd s ON s.region_id = o.region_id AND s.day = o.day AND s.fleet_clear_mw > 100
 ),
-n AS (SELECT region_id, window, day, solar_mw, greatest(t[1], 0.0) AS lo, greatest(t[3], 0.0) AS hi FROM j)
-SELECT region_id, window, count(DISTINCT day) AS days, count(*) AS n,
+n AS (SELECT region_id, "window", day, solar_mw, greatest(t[1], 0.0) AS lo, greatest(t[3], 0.0) AS hi FROM j)
+SELECT region_id, "window" AS "window", count(DISTINCT day) AS days, count(*) AS n,
        avg(CASE WHEN lo <= solar_mw AND solar_mw <= hi THEN 1.0 ELSE 0.0 END) AS inside,
        avg(CASE WHEN solar_mw < lo THEN 1.0 ELSE 0.0 END) AS below,
        avg(CASE WHEN solar_mw > hi THEN 1.0 ELSE 0.0 END) AS above,

@@ -23,7 +23,9 @@ MODEL_SPLIT = {"train_months": 12, "validate_months": 1, "test_months": 1}
 
 
 def build_training_table(t: Tables) -> DataFrame:
-    return training.training_table(common.weather(t), common.fleet(t), t.plants, t.regions, common.labels(t))
+    """The training table; the feature rows are checkpointed once, since the baselines reuse them."""
+    feats = training.feature_table(common.weather(t), common.fleet(t), t.plants, t.regions, common.presence(t))
+    return training.training_table(_materialised(feats), common.labels(t), t.regions)
 
 
 def training_table(spark: SparkSession, root: str) -> DataFrame:

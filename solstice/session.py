@@ -24,11 +24,18 @@ SESSION_CONF = {
 }
 
 
+# The physics projections generate methods beyond the JVM's default JIT size limit; letting the JIT
+# compile them makes the per-row work several times faster. A JVM option, so it is set at launch.
+JVM_OPTIONS = "-XX:-DontCompileHugeMethods"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "solstice") -> SparkSession:
     """A session with the settings above; for local runs and tests."""
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in SESSION_CONF.items():
         builder = builder.config(key, value)
+    builder = builder.config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+    builder = builder.config("spark.executor.extraJavaOptions", JVM_OPTIONS)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -10,8 +10,6 @@ task that read them instead of shipping them to one reducer.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +20,9 @@ TABLES = [
     "generators", "pv_schedule", "generation_sheet", "issued_forecasts", "run_log",
 ]
 
-# Largest dimension we ship to every task. A fleet registry has thousands of rows; far larger
-# inputs fall back to a shuffled join.
-BROADCAST_MAX_ROWS = 5_000_000
+# Largest dimension we ship to every task. A fleet registry is a few megabytes; anything whose
+# planned size exceeds this is joined by shuffle instead.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 class Tables:
@@ -42,19 +40,23 @@ class Tables:
             return self.read(name)
         raise AttributeError(name)
 
-    @cached_property
-    def names(self) -> list[str]:
-        return list(TABLES)
+
+def planned_size_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file metadata, no job is run).
+
+    For scans it is the files' size scaled to the selected columns; operators above propagate an
+    upper estimate, so a frame estimated small is small.
+    """
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a dimension for broadcast only after checking its row count.
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark a dimension for broadcast only when its planned size is within ``max_bytes``.
 
-    Beyond ``max_rows`` the frame is returned unmarked and the planner (with AQE) picks a shuffled
-    join instead.
+    Beyond that the frame is returned unmarked and the planner (with AQE) picks a shuffled join,
+    or a broadcast only if the runtime size turns out small.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if planned_size_bytes(df) <= max_bytes else df
 
 
 def null_nan(c: str | Column) -> Column:
