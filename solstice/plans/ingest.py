@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from solstice.operators import audits
 from solstice.plans import common
-from solstice.plans.sqlparts import CURRENT_WEATHER, HOURLY_LABELS, MEASURES, with_
+from solstice.plans.sqlparts import CURRENT_WEATHER, HOURLY_LABELS, MEASURES, PUBLICATION_ORDER, landing_order, with_
 from solstice.sources import ingest
 from solstice.sources.stores import staging_path, write_checked
 from solstice.sources.tables import Tables, current_readings
@@ -29,7 +29,7 @@ WITH cw AS (
   SELECT p.region_id, w.run_time, w.valid_time, w.lead_hours, w.plant_id, """ + ", ".join(
     f"CASE WHEN isnan(w.{m}) THEN NULL ELSE w.{m} END AS {m}" for m in MEASURES) + """, w.landed_at
   FROM weather w JOIN plants p ON p.plant_id = w.plant_id
-  QUALIFY row_number() OVER (PARTITION BY w.run_time, w.valid_time, w.plant_id ORDER BY w.landed_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY w.run_time, w.valid_time, w.plant_id ORDER BY """ + landing_order("w.") + """) = 1
 )
 SELECT region_id, strftime(timezone('UTC', run_time), '%Y%m%dT%Hz') AS run_key, run_time, valid_time, lead_hours,
        plant_id, """ + ", ".join(MEASURES) + """, landed_at
@@ -101,7 +101,7 @@ def actuals_ingest(spark: SparkSession, root: str, store: str | None = None) ->
 
 ACTUALS_INGEST_SQL = """
 SELECT region_id, interval_start AS utc_time, solar_mw FROM grid_readings
-QUALIFY row_number() OVER (PARTITION BY region_id, interval_start ORDER BY published_at DESC, solar_mw DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY region_id, interval_start ORDER BY """ + PUBLICATION_ORDER + """) = 1
 """
 
 

@@ -15,13 +15,23 @@ def _nan_null(m: str) -> str:
     return f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}"
 
 
+def landing_order(prefix: str = "") -> str:
+    """The latest landing first; equal landings broken by greater values, a null (or NaN) losing."""
+    values = ", ".join(f"CASE WHEN isnan({prefix}{m}) THEN NULL ELSE {prefix}{m} END DESC NULLS LAST" for m in MEASURES)
+    return f"{prefix}landed_at DESC, {prefix}lead_hours DESC, {values}"
+
+
+# The latest publication first; equal publications broken by the greater value.
+PUBLICATION_ORDER = "published_at DESC, solar_mw DESC, wind_mw DESC"
+
+
 # Current weather of registry plants: the latest landing per (run_time, valid_time, plant_id).
 CURRENT_WEATHER = f"""
 cw AS (
   SELECT p.region_id, w.run_time, w.valid_time, w.lead_hours, w.plant_id,
          {", ".join(_nan_null("w." + m).replace("AS w.", "AS ") for m in MEASURES)}
   FROM weather w JOIN plants p ON p.plant_id = w.plant_id
-  QUALIFY row_number() OVER (PARTITION BY w.run_time, w.valid_time, w.plant_id ORDER BY w.landed_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY w.run_time, w.valid_time, w.plant_id ORDER BY {landing_order("w.")}) = 1
 )"""
 
 # The fleet: plants of their region's authority, with the zone of their trimmed lower-case county.
@@ -47,7 +57,7 @@ HOURLY_LABELS = """
 cr AS (
   SELECT region_id, interval_start AS utc_time, solar_mw
   FROM grid_readings
-  QUALIFY row_number() OVER (PARTITION BY region_id, interval_start ORDER BY published_at DESC, solar_mw DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY region_id, interval_start ORDER BY """ + PUBLICATION_ORDER + """) = 1
 ), hr AS (
   SELECT region_id, timezone('UTC', date_trunc('hour', timezone('UTC', utc_time))) AS valid_time,
          avg(solar_mw) AS solar_mw, count(*) AS n

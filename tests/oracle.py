@@ -1,4 +1,4 @@
-"""Compare a query's Spark result with its reference SQL run by DuckDB over the same tables."""
+"""Compare a job's Spark result with its reference SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
