@@ -165,3 +165,16 @@ def test_weather_finalize_drops_incomplete_leads(spark):
     out = ingest.weather_finalize(df).collect()
     assert {r["lead_hours"] for r in out} == {1}
     assert out[0]["w10m"] == 5.0 and out[0]["valid_time"] == T0 + dt.timedelta(hours=1)
+
+
+def test_frozen_runs_continue_across_days_and_missing_days(spark):
+    base = dt.datetime(2025, 6, 1, 23, 30)
+    # 6 readings before midnight, a whole constant day, then 5 more after a missing day, then a change.
+    times = [base + dt.timedelta(minutes=5 * i) for i in range(6)]
+    times += [dt.datetime(2025, 6, 2) + dt.timedelta(minutes=5 * i) for i in range(288)]
+    times += [dt.datetime(2025, 6, 4) + dt.timedelta(minutes=5 * i) for i in range(6)]
+    vals = [7.0] * (6 + 288 + 5) + [8.0]
+    df = spark.createDataFrame([("r", t, v) for t, v in zip(times, vals)], "region_id string, utc_time timestamp, solar_mw double")
+    out = audits.audit_frozen_runs(df)
+    got = out.groupBy("run_start", "run_length").count().collect()
+    assert [(r["run_start"], r["run_length"], r["count"]) for r in got] == [(base, 299, 299)]
