@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solstice import config
-from solstice.functions import timecols as tc
 from solstice.operators.features import local_calendar
 
 

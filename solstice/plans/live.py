@@ -82,6 +82,32 @@ def forecast_document(spark: SparkSession, root: str, generated_at: str = DEFAUL
     return live.forecast_document(common.forecasts(t), t.regions, live.rolling_accuracy(common.scores(t)), generated_at)
 
 
+def _mw_list(c: str, alias: str) -> str:
+    return f"list(round_even(round({c}, 6), 1) ORDER BY valid_time) AS {alias}"
+
+
+FORECAST_DOCUMENT_SQL = _SCORED + "," + _RECENT + """,
+acc AS (
+  SELECT region_id, count(*) AS n, avg(abs(error_mw)) AS mae, avg(CASE WHEN inside_band THEN 1.0 ELSE 0.0 END) AS coverage
+  FROM recent WHERE p90_mw > 100 GROUP BY 1
+),
+newest AS (SELECT region_id, max(run_time) AS run_time FROM cf GROUP BY 1),
+run AS (SELECT f.* FROM cf f JOIN newest n ON n.region_id = f.region_id AND n.run_time = f.run_time),
+arr AS (
+  SELECT region_id, run_time, list(valid_time ORDER BY valid_time) AS valid_times,
+         list(lead_hours ORDER BY valid_time) AS lead_hours, """ + ", ".join([
+    _mw_list("p10_mw", "p10_mw"), _mw_list("p50_mw", "p50_mw"), _mw_list("p90_mw", "p90_mw"),
+    _mw_list("fleet_ac_mw", "physical_mw"), _mw_list("fleet_clear_mw", "clear_sky_mw")]) + """,
+         arg_max(valid_time, (p50_mw, -epoch(valid_time))) AS peak_time, max(p50_mw) AS peak_mw
+  FROM run GROUP BY 1, 2
+)
+SELECT a.region_id, r.region_name, r.timezone, a.run_time, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS generated_at,
+       valid_times, lead_hours, p10_mw, p50_mw, p90_mw, physical_mw, clear_sky_mw, peak_time, peak_mw,
+       acc.n AS accuracy_n, acc.mae AS accuracy_mae, acc.coverage AS accuracy_coverage
+FROM arr a LEFT JOIN regions r ON r.region_id = a.region_id LEFT JOIN acc ON acc.region_id = a.region_id
+"""
+
+
 def graded_run_curve(spark: SparkSession, root: str) -> DataFrame:
     """Every run's curve with observed values where graded and its own accuracy."""
     t = Tables(spark, root)

@@ -158,9 +158,8 @@ def plant_registry(spark: SparkSession, root: str, path: str | None = None) -> D
     reg = build_registry(Tables(spark, root))
     target = path or staging_path(spark, "registry")
     required = [c for c, _ in REGISTRY_SCHEMA if c != "operating_date"]
-    stored = write_checked(reg.select("region_id", *[c for c, _ in REGISTRY_SCHEMA]), target,
-                           [("region_id", "string"), *REGISTRY_SCHEMA], required=["region_id", *required])
-    return stored
+    declared = [REGISTRY_SCHEMA[0], ("region_id", "string"), *REGISTRY_SCHEMA[1:]]
+    return write_checked(reg, target, declared, required=["region_id", *required])
 
 
 def checked_table_io(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

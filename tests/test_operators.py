@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from solstice.operators import audits, baselines, features, learning, splits
 from solstice.sources import ingest
@@ -14,10 +13,6 @@ from solstice.sources.stores import TableCheckError, changed_partitions, upsert,
 T0 = dt.datetime(2025, 6, 1, 6, 0)
 
 
-def hours(n, start=T0):
-    return [start + dt.timedelta(hours=h) for h in range(n)]
-
-
 def test_hour_means_drop_the_last_lead_and_the_hour_before_a_hole(spark):
     rows = [(T0, T0 + dt.timedelta(hours=k), k, 1, float(k)) for k in range(1, 49) if k != 10]
     df = spark.createDataFrame(rows, "run_time timestamp, valid_time timestamp, lead_hours int, plant_id bigint, v double")
