@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from solstice.operators import baselines, evaluation, features, live, registry
+from solstice.session import ensure_checkpoint_dir
 from solstice.sources.tables import Tables, current_forecasts, current_readings, current_weather, plant_regions
 
 
@@ -38,11 +39,23 @@ def scores(t: Tables) -> DataFrame:
     return live.forecast_grade(forecasts(t), labels(t))
 
 
+def materialised(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the session's checkpoint folder (shared on a cluster).
+
+    Used for small derived tables that a plan reads several times (hourly labels, current
+    forecasts, the feature table): each is then computed once, and its lineage back to the large
+    inputs is cut, so a lost executor recomputes from the checkpoint.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def with_baselines(t: Tables) -> DataFrame:
     """Current forecasts with both persistence baselines, built from their own ceiling and the labels."""
-    return baselines.attach_baselines(forecasts(t), labels(t), t.regions)
+    return baselines.attach_baselines(materialised(forecasts(t)), materialised(labels(t)), t.regions)
 
 
 def graded(t: Tables) -> DataFrame:
     """Rows every predictor is scored on: label, both baselines and a bright ceiling."""
-    return evaluation.graded_rows(with_baselines(t), labels(t))
+    lab = materialised(labels(t))
+    return evaluation.graded_rows(baselines.attach_baselines(materialised(forecasts(t)), lab, t.regions), lab)

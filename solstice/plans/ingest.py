@@ -6,7 +6,10 @@ session's checkpoint folder (shared on a cluster), so a run never writes into it
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from solstice.operators import audits
 from solstice.plans import common
@@ -15,6 +18,8 @@ from solstice.sources import ingest
 from solstice.sources.stores import staging_path, write_checked
 from solstice.sources.tables import Tables, current_readings
 
+log = logging.getLogger(__name__)
+
 
 def weather_ingest(spark: SparkSession, root: str, store: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Land the weather table into a run store (one partition per region and run) and read it back."""
@@ -48,10 +53,16 @@ WEATHER_SCAN_SQL = with_(CURRENT_WEATHER) + """
 SELECT region_id, run_time, valid_time, lead_hours, plant_id, """ + ", ".join(MEASURES) + " FROM cw"
 
 
-def run_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Per attempted run: distinct leads, rows and status (ok, partial, missing, failed)."""
+def run_manifest(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
+    """Per attempted run: distinct leads, rows and status (ok, partial, missing, failed).
+
+    The rows are appended to the manifest log at ``log_path`` with the instant they were recorded.
+    """
     t = Tables(spark, root)
-    return ingest.run_manifest(t.weather, t.plants, t.run_log)
+    manifest = common.materialised(ingest.run_manifest(t.weather, t.plants, t.run_log))
+    manifest.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(
+        log_path or staging_path(spark, "manifest-log"))
+    return manifest
 
 
 RUN_MANIFEST_SQL = with_(CURRENT_WEATHER) + """,
@@ -96,6 +107,7 @@ def actuals_ingest(spark: SparkSession, root: str, store: str | None = None) ->
     """Upsert the readings into the actuals store (latest publication wins); returns the store."""
     target = store or staging_path(spark, "actuals-store")
     result = ingest.actuals_ingest(Tables(spark, root).grid_readings, target)
+    log.info("actuals store %s: %d rows gained, written=%s", target, result.gained, result.written)
     return result.table.select("region_id", "utc_time", "solar_mw")
 
 
@@ -200,6 +212,7 @@ def forecast_store_upsert(spark: SparkSession, root: str, store: str | None = No
     """Upsert the issued forecasts into the forecast store (latest issue wins); returns the store."""
     target = store or staging_path(spark, "forecast-store")
     result = ingest.forecast_store_upsert(Tables(spark, root).issued_forecasts, target)
+    log.info("forecast store %s: %d rows gained, written=%s", target, result.gained, result.written)
     return result.table.select(
         "region_id", "run_time", "valid_time", "lead_hours", "p10_mw", "p50_mw", "p90_mw",
         "fleet_ac_mw", "fleet_clear_mw", "issued_at",

@@ -4,20 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import logging
+
+from pyspark.sql import functions as F
+
 from solstice.operators import audits, calibration, live
 from solstice.plans import common
 from solstice.plans.sqlparts import CURRENT_FORECASTS, HOURLY_LABELS, SCORES, with_
+from solstice.sources.documents import write_json_documents
+from solstice.sources.stores import TableCheckError, staging_path, write_checked
 from solstice.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
+# Declared columns of the scores store.
+SCORE_SCHEMA = [
+    ("region_id", "string"), ("run_time", "timestamp"), ("valid_time", "timestamp"), ("lead_hours", "int"),
+    ("p10_mw", "double"), ("p50_mw", "double"), ("p90_mw", "double"), ("solar_mw", "double"),
+    ("error_mw", "double"), ("inside_band", "boolean"), ("fleet_clear_mw", "double"),
+]
+DOCUMENT_ARRAYS = ["lead_hours", "p10_mw", "p50_mw", "p90_mw", "physical_mw", "clear_sky_mw"]
+
 # A fixed publication instant keeps the published documents reproducible; callers pass their own.
 DEFAULT_NOW = "2026-01-01 00:00:00"
 
 _SCORED = with_(CURRENT_FORECASTS, HOURLY_LABELS, SCORES)
 
 
-def forecast_grade(spark: SparkSession, root: str) -> DataFrame:
-    """Current forecasts graded against complete label hours: error and whether inside the band."""
-    return common.scores(Tables(spark, root)).select(*live.SCORE_COLS)
+def forecast_grade(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Current forecasts graded against complete label hours, written as the scores store.
+
+    The store holds one verdict per (region, run, hour); a write that would hold two is refused.
+    Returns the store as read back.
+    """
+    scores = common.materialised(common.scores(Tables(spark, root)).select(*live.SCORE_COLS))
+    keys = ["region_id", "run_time", "valid_time"]
+    dupes = scores.groupBy(*keys).count().filter(F.col("count") > 1)
+    if not dupes.isEmpty():
+        raise TableCheckError("more than one verdict for some forecast hours")
+    return write_checked(scores, store or staging_path(spark, "scores"), SCORE_SCHEMA)
 
 
 FORECAST_GRADE_SQL = _SCORED + " SELECT * FROM scores"
@@ -46,9 +71,14 @@ FROM (SELECT DISTINCT region_id FROM scores) g LEFT JOIN (
 """
 
 
-def daily_scoreboard(spark: SparkSession, root: str) -> DataFrame:
-    """Rolling accuracy plus per-UTC-day MAE, coverage and count as parallel arrays."""
-    return live.daily_scoreboard(common.scores(Tables(spark, root)))
+def daily_scoreboard(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Rolling accuracy plus per-UTC-day MAE, coverage and count as parallel arrays.
+
+    Each region's scoreboard is also written as a JSON document under ``path``.
+    """
+    board = common.materialised(live.daily_scoreboard(common.scores(Tables(spark, root))))
+    write_json_documents(board, path or staging_path(spark, "scoreboard"), partition_cols=("region_id",))
+    return board
 
 
 DAILY_SCOREBOARD_SQL = _SCORED + "," + _RECENT + """,
@@ -76,10 +106,18 @@ FROM acc LEFT JOIN arr ON arr.region_id = acc.region_id
 """
 
 
-def forecast_document(spark: SparkSession, root: str, generated_at: str = DEFAULT_NOW) -> DataFrame:
-    """The newest run of each region as a document: hourly arrays, peak and recent accuracy."""
+def forecast_document(spark: SparkSession, root: str, generated_at: str = DEFAULT_NOW, path: str | None = None) -> DataFrame:
+    """The newest run of each region as a document: hourly arrays, peak and recent accuracy.
+
+    The documents are written as JSON under ``path`` with null fields kept; the write is refused
+    when an array is not as long as ``valid_times``.
+    """
     t = Tables(spark, root)
-    return live.forecast_document(common.forecasts(t), t.regions, live.rolling_accuracy(common.scores(t)), generated_at)
+    doc = common.materialised(
+        live.forecast_document(common.forecasts(t), t.regions, live.rolling_accuracy(common.scores(t)), generated_at))
+    write_json_documents(doc, path or staging_path(spark, "forecast-document"), partition_cols=("region_id",),
+                         arrays=DOCUMENT_ARRAYS)
+    return doc
 
 
 def _mw_list(c: str, alias: str) -> str:

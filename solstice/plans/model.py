@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from solstice.operators import audits, calibration, evaluation, learning, splits, training
 from solstice.plans import common
-from solstice.session import ensure_checkpoint_dir
 from solstice.sources.stores import staging_path
 from solstice.sources.tables import Tables
 
@@ -25,7 +24,7 @@ MODEL_SPLIT = {"train_months": 12, "validate_months": 1, "test_months": 1}
 def build_training_table(t: Tables) -> DataFrame:
     """The training table; the feature rows are checkpointed once, since the baselines reuse them."""
     feats = training.feature_table(common.weather(t), common.fleet(t), t.plants, t.regions, common.presence(t))
-    return training.training_table(_materialised(feats), common.labels(t), t.regions)
+    return training.training_table(common.materialised(feats), common.materialised(common.labels(t)), t.regions)
 
 
 def training_table(spark: SparkSession, root: str) -> DataFrame:
@@ -43,15 +42,10 @@ def audit_training_table(spark: SparkSession, root: str) -> DataFrame:
     return audits.audit_training_table(build_training_table(Tables(spark, root)))
 
 
-def _materialised(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _split_design(t: Tables, split: dict | None = None) -> DataFrame:
     design = training.design_matrix(build_training_table(t))
     s = {**MODEL_SPLIT, **(split or {})}
-    return _materialised(splits.trailing_split(design, s["train_months"], s["validate_months"], s["test_months"]))
+    return common.materialised(splits.trailing_split(design, s["train_months"], s["validate_months"], s["test_months"]))
 
 
 def _fit(split_rows: DataFrame, params: dict | None = None) -> learning.BandModel:
