@@ -40,7 +40,7 @@ def runs_missing_plants(presence: DataFrame, fleet: DataFrame) -> DataFrame:
         .groupBy("region_id", "run_time").agg(F.count("*").alias("present"))
     )
     expected = fleet.groupBy("region_id").agg(F.count("*").alias("expected"))
-    return present.join(F.broadcast(expected), "region_id").filter(F.col("present") < F.col("expected"))
+    return present.join(bounded_broadcast(expected), "region_id").filter(F.col("present") < F.col("expected"))
 
 
 def complete_runs(weather: DataFrame, fleet: DataFrame, presence: DataFrame | None = None) -> DataFrame:

@@ -45,7 +45,7 @@ def forecast_grade(forecasts: DataFrame, hourly: DataFrame, min_intervals: int =
 def recent_window(scores: DataFrame, days: int = config.ROLLING_DAYS) -> DataFrame:
     """Scores newer than (each region's newest graded hour - days), with that newest hour."""
     newest = scores.groupBy("region_id").agg(F.max("valid_time").alias("_newest"))
-    return scores.join(F.broadcast(newest), "region_id").filter(
+    return scores.join(bounded_broadcast(newest), "region_id").filter(
         F.col("valid_time") > F.col("_newest") - F.make_dt_interval(F.lit(days))
     )
 

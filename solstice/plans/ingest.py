@@ -187,6 +187,33 @@ FROM curtailment_reports WHERE fuel_type = 'Solar' GROUP BY 1, 2
 """
 
 
+def pending_curtailment_days(spark: SparkSession, root: str, start: str | None = None,
+                             end: str | None = None) -> DataFrame:
+    """UTC dates with no stored curtailment hour, over each region's span of readings by default."""
+    t = Tables(spark, root)
+    span = t.grid_readings.groupBy("region_id").agg(
+        F.min(F.to_date("interval_start")).alias("first"), F.max(F.to_date("interval_start")).alias("last"))
+    hours = ingest.curtailment_hourly(t.curtailment_reports)
+    return ingest.pending_curtailment_days(t.regions, hours, span, start, end)
+
+
+PENDING_CURTAILMENT_DAYS_SQL = """
+WITH span AS (
+  SELECT region_id, CAST(min(timezone('UTC', interval_start)) AS DATE) AS first,
+         CAST(max(timezone('UTC', interval_start)) AS DATE) AS last
+  FROM grid_readings GROUP BY 1
+), days AS (
+  SELECT r.region_id, CAST(unnest(generate_series(s.first, s.last, INTERVAL 1 DAY)) AS DATE) AS utc_date
+  FROM regions r JOIN span s ON s.region_id = r.region_id
+), stored AS (
+  SELECT DISTINCT region_id, CAST(timezone('UTC', interval_start) AS DATE) AS utc_date
+  FROM curtailment_reports WHERE fuel_type = 'Solar'
+)
+SELECT d.region_id, d.utc_date FROM days d
+ANTI JOIN stored s ON s.region_id = d.region_id AND s.utc_date = d.utc_date
+"""
+
+
 def monthly_generation(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Solar net generation per plant and month from the wide sheet; written as a store."""
     monthly = ingest.monthly_generation(Tables(spark, root).generation_sheet)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from solstice.operators import audits, calibration, evaluation, learning, splits, training
 from solstice.plans import common
 from solstice.sources.stores import staging_path
-from solstice.sources.tables import Tables
+from solstice.sources.tables import Tables, bounded_broadcast
 
 # The model job's split: the newest month tests, the month before validates, up to a year before trains.
 MODEL_SPLIT = {"train_months": 12, "validate_months": 1, "test_months": 1}
@@ -126,7 +126,7 @@ def run_forecast(spark: SparkSession, root: str, run_time: str | None = None, pa
     model = _fit(rows, params)
     if run_time is None:
         newest = rows.groupBy("region_id").agg(F.max("run_time").alias("run_time"))
-        target = rows.join(F.broadcast(newest), ["region_id", "run_time"], "left_semi")
+        target = rows.join(bounded_broadcast(newest), ["region_id", "run_time"], "left_semi")
     else:
         target = rows.filter(F.col("run_time") == F.to_timestamp(F.lit(run_time)))
     offsets = calibration.band_offsets(common.scores(t))

@@ -135,7 +135,7 @@ def uncovered_plants(plants: DataFrame, weather: DataFrame) -> DataFrame:
     """Registry plants without any row in their region's newest stored run."""
     rows = weather.select("plant_id", "run_time").join(plant_regions(plants), "plant_id")
     newest = rows.groupBy("region_id").agg(F.max("run_time").alias("run_time"))
-    present = rows.join(F.broadcast(newest), ["region_id", "run_time"], "left_semi").select("region_id", "plant_id").distinct()
+    present = rows.join(bounded_broadcast(newest), ["region_id", "run_time"], "left_semi").select("region_id", "plant_id").distinct()
     return plants.select("region_id", "plant_id", "plant_name").join(present, ["region_id", "plant_id"], "left_anti")
 
 
@@ -198,6 +198,21 @@ def pending_days(regions: DataFrame, readings: DataFrame, start: str | None = No
     )
 
 
+def pending_curtailment_days(regions: DataFrame, hours: DataFrame, span: DataFrame,
+                             start: str | None = None, end: str | None = None) -> DataFrame:
+    """UTC dates in [start, end] (inclusive) without any stored curtailment hour: still to fetch.
+
+    ``hours`` is the hourly curtailment store; ``span`` gives each region's default range as
+    (region_id, first, last) dates. Any stored row marks its UTC date done.
+    """
+    reg = regions.select("region_id").join(span, "region_id", "left")
+    lo = F.to_date(F.lit(start)) if start else F.col("first")
+    hi = F.to_date(F.lit(end)) if end else F.col("last")
+    days = reg.select("region_id", F.explode(F.sequence(lo, hi)).alias("utc_date"))
+    stored = hours.select("region_id", F.to_date("utc_time").alias("utc_date")).distinct()
+    return days.filter(F.col("utc_date").isNotNull()).join(stored, ["region_id", "utc_date"], "left_anti")
+
+
 # ---------------------------------------------------------------- curtailment and census sheets
 
 

@@ -26,6 +26,15 @@ def staging_path(spark: SparkSession, label: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/staging-{label}-{uuid.uuid4().hex}"
 
 
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process made (under the checkpoint folder); nothing else."""
+    base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/staging-"
+    if not path.startswith(base):
+        raise ValueError(f"not a staging folder of this session: {path}")
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -57,6 +66,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     stage = staging_path(spark, "table")
     df.write.mode("overwrite").parquet(stage)
     spark.read.parquet(stage).write.mode("overwrite").parquet(path)
+    remove_staged(spark, stage)
     return spark.read.parquet(path)
 
 
@@ -86,8 +96,10 @@ def upsert(batch: DataFrame, path: str, keys: list[str], order: str, values: lis
         stage = staging_path(spark, "upsert")
         new.write.mode("overwrite").parquet(stage)
         staged = spark.read.parquet(stage)
+        gained = staged.count()
         staged.write.mode("overwrite").parquet(path)
-        return UpsertResult(spark.read.parquet(path), staged.count(), True)
+        remove_staged(spark, stage)
+        return UpsertResult(spark.read.parquet(path), gained, True)
     old = spark.read.parquet(path).select(*cols)
     merged = latest_per_key(old.unionByName(new), keys, order, values).select(*cols)
     if merged.exceptAll(old).isEmpty():
@@ -97,15 +109,16 @@ def upsert(batch: DataFrame, path: str, keys: list[str], order: str, values: lis
     staged = spark.read.parquet(stage)
     gained = staged.count() - old.count()
     staged.write.mode("overwrite").parquet(path)
+    remove_staged(spark, stage)
     return UpsertResult(spark.read.parquet(path), gained, True)
 
 
-def _staged(df: DataFrame, label: str) -> DataFrame:
+def _staged(df: DataFrame, label: str) -> tuple[DataFrame, str]:
     """Materialise ``df`` in the shared checkpoint folder and read it back (cuts lineage to the store)."""
     spark = df.sparkSession
     stage = staging_path(spark, label)
     df.write.mode("overwrite").parquet(stage)
-    return spark.read.parquet(stage)
+    return spark.read.parquet(stage), stage
 
 
 def changed_partitions(batch: DataFrame, root: str, keys: list[str]) -> DataFrame:
@@ -131,21 +144,27 @@ def write_run_partitions(df: DataFrame, root: str, partition_cols: tuple[str, ..
     """
     spark = df.sparkSession
     cols = list(partition_cols)
+    stages = []
     if changed_only:
-        changed = _staged(changed_partitions(df, root, keys or cols), "changed")
+        changed, stage = _staged(changed_partitions(df, root, keys or cols), "changed")
+        stages.append(stage)
         n = changed.count()
         if n == 0:
+            remove_staged(spark, stage)
             return 0
         df = df.join(F.broadcast(changed), keys or cols, "left_semi") if n <= 100_000 else df.join(changed, keys or cols, "left_semi")
     else:
         n = -1
-    staged = _staged(df, "partitions")
+    staged, stage = _staged(df, "partitions")
+    stages.append(stage)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         staged.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(root)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    for stage in stages:
+        remove_staged(spark, stage)
     return n
 
 
