@@ -107,6 +107,60 @@ def plant_rollup(spark: SparkSession, root: str) -> DataFrame:
     return registry.plant_rollup(registry.generator_filter(t.generators, t.regions))
 
 
+_KEPT = """
+kept AS (
+  SELECT r.region_id, g.plant_id, g.generator_id, g.plant_name, g.county, g.latitude, g.longitude,
+         g.nameplate_mw AS ac_mw, coalesce(TRY_CAST(trim(g.dc_net_mw) AS DOUBLE), g.nameplate_mw * 1.275) AS dc_mw,
+         g.operating_year, g.operating_month
+  FROM generators g JOIN regions r ON r.balancing_authority = g.balancing_authority
+  WHERE g.plant_id IS NOT NULL AND g.technology = 'Solar Photovoltaic' AND starts_with(g.status, '(OP)')
+), rollup AS (
+  SELECT a.region_id, a.plant_id, i.plant_name, i.county, i.latitude, i.longitude, a.capacity_mw_ac, a.dc_capacity_mw,
+         a.operating_date
+  FROM (SELECT region_id, plant_id, sum(ac_mw) AS capacity_mw_ac, sum(dc_mw) AS dc_capacity_mw,
+               min(CASE WHEN operating_month BETWEEN 1 AND 12 AND operating_year IS NOT NULL
+                        THEN make_timestamptz(operating_year, operating_month, 1, 0, 0, 0, 'UTC') END) AS operating_date
+        FROM kept GROUP BY 1, 2) a
+  JOIN (SELECT region_id, plant_id, plant_name, county, latitude, longitude FROM kept
+        QUALIFY row_number() OVER (PARTITION BY region_id, plant_id ORDER BY coalesce(generator_id, ''),
+                plant_name NULLS FIRST, county NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST) = 1) i
+    ON i.region_id = a.region_id AND i.plant_id = a.plant_id
+), typed AS (
+  SELECT plant_code, generator_id, nameplate_mw, tilt_angle, azimuth_angle,
+         CASE WHEN upper(trim(single_axis)) = 'Y' THEN 'single_axis'
+              WHEN upper(trim(dual_axis)) = 'Y' THEN 'dual_axis'
+              WHEN upper(trim(fixed_tilt)) = 'Y' THEN 'fixed' ELSE 'unknown' END AS tracking
+  FROM pv_schedule WHERE trim(status) = 'OP' AND plant_code IN (SELECT plant_id FROM kept)
+), dominant AS (
+  SELECT plant_code, tracking FROM (SELECT plant_code, tracking, sum(nameplate_mw) AS mw FROM typed GROUP BY 1, 2)
+  QUALIFY row_number() OVER (PARTITION BY plant_code ORDER BY mw DESC, tracking) = 1
+), layout AS (
+  SELECT t.plant_code AS plant_id, t.tracking, t.tilt_angle AS tilt, t.azimuth_angle AS azimuth
+  FROM typed t JOIN dominant d ON d.plant_code = t.plant_code AND d.tracking = t.tracking
+  QUALIFY row_number() OVER (PARTITION BY t.plant_code ORDER BY t.nameplate_mw DESC, t.generator_id) = 1
+)"""
+
+# Which row names a plant, and which generator gives a layout, is open when several tie; these
+# take the smallest generator id, as the jobs do.
+PLANT_ROLLUP_SQL = "WITH " + _KEPT.strip() + """
+SELECT region_id, plant_id, plant_name, county, latitude, longitude, capacity_mw_ac, dc_capacity_mw, operating_date
+FROM rollup
+"""
+
+PLANT_LAYOUT_SQL = "WITH " + _KEPT.strip() + " SELECT plant_id, tracking, tilt, azimuth FROM layout"
+
+PLANT_REGISTRY_SQL = "WITH " + _KEPT.strip() + """
+SELECT u.plant_id, u.region_id, u.plant_name, u.latitude, u.longitude, u.capacity_mw_ac, u.dc_capacity_mw,
+       coalesce(l.tracking, 'unknown') AS tracking,
+       coalesce(l.tilt, CASE WHEN coalesce(l.tracking, 'unknown') = 'fixed' THEN 22.0 ELSE 0.0 END) AS tilt,
+       coalesce(l.azimuth, 180.0) AS azimuth,
+       CASE WHEN trim(coalesce(u.county, '')) = '' THEN 'UNKNOWN' ELSE u.county END AS county,
+       r.balancing_authority, u.operating_date
+FROM rollup u LEFT JOIN layout l ON l.plant_id = u.plant_id JOIN regions r ON r.region_id = u.region_id
+WHERE u.latitude IS NOT NULL AND u.longitude IS NOT NULL
+"""
+
+
 def _typed_schedule(t: Tables) -> DataFrame:
     kept = registry.generator_filter(t.generators, t.regions)
     return registry.typed_schedule(t.pv_schedule, kept.select("plant_id"))
