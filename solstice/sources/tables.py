@@ -25,10 +25,23 @@ TABLES = [
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
+UTC_ZONES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00"}
+
+
+def pin_utc(spark: SparkSession) -> None:
+    """Every job computes in UTC (local time only through explicit zone conversions)."""
+    if spark.conf.get("spark.sql.session.timeZone") not in UTC_ZONES:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 class Tables:
-    """Lazy access to the tables of one folder, ``{root}/{name}.parquet``."""
+    """Lazy access to the tables of one folder, ``{root}/{name}.parquet``.
+
+    Opening a folder pins the session time zone to UTC, which every job relies on.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
+        pin_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
 
