@@ -176,9 +176,13 @@ def actuals_hourly(readings: DataFrame) -> DataFrame:
     """
     hourly = hourly_means(readings)
     span = hourly.groupBy("region_id").agg(F.min("valid_time").alias("lo"), F.max("valid_time").alias("hi"))
-    spine = span.select(
-        "region_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("valid_time")
+    # Day by day, then the 24 hours of each day: no generated array holds a region's whole span.
+    days = span.select("region_id", "lo", "hi", F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("_day"))
+    hours = days.select("region_id", "lo", "hi", "_day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h")).select(
+        "region_id", "lo", "hi",
+        F.timestamp_seconds(F.unix_seconds(F.to_timestamp("_day")) + F.col("_h") * 3600).alias("valid_time"),
     )
+    spine = hours.filter(F.col("valid_time").between(F.col("lo"), F.col("hi"))).select("region_id", "valid_time")
     return spine.join(hourly, ["region_id", "valid_time"], "left").select(
         "region_id", "valid_time", "solar_mw", F.coalesce("n_intervals", F.lit(0)).alias("n_intervals")
     )
