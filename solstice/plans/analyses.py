@@ -91,5 +91,5 @@ FROM b WHERE bucket IS NOT NULL GROUP BY 1, 2
 def vintage_residual(spark: SparkSession, root: str) -> DataFrame:
     """Metered over modelled monthly energy per plant-month, by commissioning year."""
     t = Tables(spark, root)
-    estimates = power.plant_estimate(common.weather(t), t.plants)
+    estimates = power.plant_estimate(common.stored_weather(t), t.plants)
     return analyses.vintage_residual(estimates, ingest.monthly_generation(t.generation_sheet), t.plants)

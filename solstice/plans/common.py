@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from solstice.operators import baselines, evaluation, features, live, registry
 from solstice.session import ensure_checkpoint_dir
+from solstice.sources import ingest
 from solstice.sources.tables import Tables, current_forecasts, current_readings, current_weather, plant_regions
 
 
@@ -19,6 +20,13 @@ def weather(t: Tables) -> DataFrame:
     return current_weather(t.weather, t.plants)
 
 
+def stored_weather(t: Tables) -> DataFrame:
+    """Current weather as the run store keeps it: valid rows only (lead 1..48, valid time equal to
+    run time plus lead, all six measures present). Power, totals and training read this."""
+    cw = weather(t)
+    return cw.filter(ingest.weather_validity(cw).isNull())
+
+
 def presence(t: Tables) -> DataFrame:
     """(region_id, run_time, plant_id) of every landed weather key: which plants each run holds."""
     return t.weather.select("run_time", "plant_id").distinct().join(plant_regions(t.plants), "plant_id")

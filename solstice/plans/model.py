@@ -23,7 +23,7 @@ MODEL_SPLIT = {"train_months": 12, "validate_months": 1, "test_months": 1}
 
 def build_training_table(t: Tables) -> DataFrame:
     """The training table; the feature rows are checkpointed once, since the baselines reuse them."""
-    feats = training.feature_table(common.weather(t), common.fleet(t), t.plants, t.regions, common.presence(t))
+    feats = training.feature_table(common.stored_weather(t), common.fleet(t), t.plants, t.regions, common.presence(t))
     return training.training_table(common.materialised(feats), common.materialised(common.labels(t)), t.regions)
 
 
