@@ -213,7 +213,11 @@ def level_totals(aligned: DataFrame, fleet: DataFrame) -> DataFrame:
     dim = bounded_broadcast(fleet.select("plant_id", "zone", F.lower(F.trim("county")).alias("county")))
     rows = aligned.join(dim, "plant_id")
     keys = ["region_id", "run_time", "valid_time", "lead_hours"]
-    agg = rows.groupingSets(
+    # A county lies in one zone, so plant rows are first summed to counties (combined map-side) and
+    # the three levels are then grouping sets over the much smaller county rows.
+    counties = rows.groupBy(*keys, "zone", "county").agg(
+        F.sum("ac_mw").alias("ac_mw"), F.sum("clear_mw").alias("clear_mw"))
+    agg = counties.groupingSets(
         [keys, [*keys, "zone"], [*keys, "county"]], *keys, "zone", "county"
     ).agg(
         F.sum("ac_mw").alias("mw"), F.sum("clear_mw").alias("clear_mw"),
