@@ -160,6 +160,18 @@ def run_list(weather: DataFrame, plants: DataFrame, now: str) -> DataFrame:
 # ---------------------------------------------------------------- actuals
 
 
+def actuals_normalize(raw: DataFrame, time_col: str = "Interval Start", solar_col: str = "Solar") -> DataFrame:
+    """A wide fuel-mix feed to five-minute actuals: (region_id, utc_time, solar_mw).
+
+    The interval start carries its UTC offset (ISO 8601, e.g. ``2025-06-01T07:00:00-07:00``) and is
+    kept as the UTC instant; the solar column is parsed as a number, negatives kept. Other fuel
+    columns are ignored; rows whose time does not parse are dropped.
+    """
+    ts = F.try_to_timestamp(F.col(f"`{time_col}`"), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    rows = raw.select("region_id", ts.alias("utc_time"), parse_amount(f"`{solar_col}`").alias("solar_mw"))
+    return rows.filter(F.col("utc_time").isNotNull())
+
+
 def current_slots(grid_readings: DataFrame) -> DataFrame:
     """Current value per (region_id, utc_time): the latest publication."""
     cur = latest_per_key(grid_readings.withColumnRenamed("interval_start", "utc_time"),

@@ -173,3 +173,12 @@ def test_frozen_runs_continue_across_days_and_missing_days(spark):
     out = audits.audit_frozen_runs(df)
     got = out.groupBy("run_start", "run_length").count().collect()
     assert [(r["run_start"], r["run_length"], r["count"]) for r in got] == [(base, 299, 299)]
+
+
+def test_actuals_normalize_keeps_utc_instants_and_negatives(spark):
+    rows = [("r", "2025-11-02T01:30:00-07:00", "12.5", "3"), ("r", "2025-11-02T01:30:00-08:00", "-4.25", "3"),
+            ("r", "not a time", "1", "1"), ("r", "2025-06-01T12:00:00+00:00", " n/a ", "2")]
+    df = spark.createDataFrame(rows, "region_id string, `Interval Start` string, Solar string, Wind string")
+    got = sorted((r["utc_time"], r["solar_mw"]) for r in ingest.actuals_normalize(df).collect())
+    assert got == [(dt.datetime(2025, 6, 1, 12, 0), None), (dt.datetime(2025, 11, 2, 8, 30), 12.5),
+                   (dt.datetime(2025, 11, 2, 9, 30), -4.25)]
