@@ -142,6 +142,43 @@ def audit_split(spark: SparkSession, root: str) -> DataFrame:
     return splits.audit_split(rows, graded)
 
 
+AUDIT_SPLIT_SQL = with_(CURRENT_FORECASTS, HOURLY_LABELS, BASELINES) + """,
+sp AS (
+  SELECT region_id, run_time, valid_time, period FROM (
+    SELECT region_id, run_time, valid_time,
+           CASE WHEN run_time < TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN 'train'
+                WHEN run_time < TIMESTAMPTZ '2025-07-01 00:00:00+00' THEN 'validate' ELSE 'test' END AS period,
+           CASE WHEN valid_time < TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN 'train'
+                WHEN valid_time < TIMESTAMPTZ '2025-07-01 00:00:00+00' THEN 'validate' ELSE 'test' END AS vperiod
+    FROM cf) WHERE period = vperiod
+), j AS (
+  SELECT s.*, g.solar_mw, g.region_id IS NOT NULL AS is_graded
+  FROM sp s LEFT JOIN graded g ON g.region_id = s.region_id AND g.run_time = s.run_time AND g.valid_time = s.valid_time
+), per AS (
+  SELECT region_id, period, CASE period WHEN 'train' THEN 0 WHEN 'validate' THEN 1 ELSE 2 END AS ord,
+         count(*) AS rows, count(*) FILTER (WHERE is_graded) AS graded, min(valid_time) AS first, max(valid_time) AS last,
+         max(solar_mw) FILTER (WHERE is_graded) AS label_max
+  FROM j GROUP BY 1, 2
+), hours AS (SELECT DISTINCT region_id, period, valid_time FROM sp),
+shared AS (
+  SELECT h.region_id, h.period, count(*) AS shared FROM hours h
+  WHERE EXISTS (SELECT 1 FROM hours o WHERE o.region_id = h.region_id AND o.valid_time = h.valid_time AND o.period <> h.period)
+  GROUP BY 1, 2
+), above AS (
+  SELECT j.region_id, count(*) FILTER (WHERE j.solar_mw > t.label_max) AS n
+  FROM j JOIN per t ON t.region_id = j.region_id AND t.period = 'train'
+  WHERE j.period = 'test' AND j.is_graded GROUP BY 1
+)
+SELECT p.region_id, p.period, p.rows, p.graded, p.first, p.last, coalesce(s.shared, 0) AS shared,
+       CASE WHEN p.period = 'train' THEN NULL ELSE p.first > q.last END AS after_previous,
+       CASE WHEN p.period = 'test' THEN coalesce(a.n, 0) END AS above_train_max
+FROM per p
+LEFT JOIN per q ON q.region_id = p.region_id AND q.ord = p.ord - 1
+LEFT JOIN shared s ON s.region_id = p.region_id AND s.period = p.period
+LEFT JOIN above a ON a.region_id = p.region_id
+"""
+
+
 def graded_with_period(t: Tables) -> DataFrame:
     return splits.time_split(common.graded(t), t.regions)
 
