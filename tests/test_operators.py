@@ -182,3 +182,22 @@ def test_actuals_normalize_keeps_utc_instants_and_negatives(spark):
     got = sorted((r["utc_time"], r["solar_mw"]) for r in ingest.actuals_normalize(df).collect())
     assert got == [(dt.datetime(2025, 6, 1, 12, 0), None), (dt.datetime(2025, 11, 2, 8, 30), 12.5),
                    (dt.datetime(2025, 11, 2, 9, 30), -4.25)]
+
+
+def test_due_run_switches_at_eight_utc(spark):
+    df = spark.range(1)
+    before = df.select(ingest.due_run("2025-12-31 07:59:00").alias("d")).first()["d"]
+    after = df.select(ingest.due_run("2025-12-31 08:00:00").alias("d")).first()["d"]
+    assert before == dt.datetime(2025, 12, 30, 6) and after == dt.datetime(2025, 12, 31, 6)
+
+
+def test_pending_runs_skip_stored_and_logged_missing(spark):
+    regions = spark.createDataFrame([("r",)], "region_id string")
+    plants = spark.createDataFrame([(1, "r")], "plant_id bigint, region_id string")
+    weather = spark.createDataFrame([(dt.datetime(2025, 6, 2, 6), 1)], "run_time timestamp, plant_id bigint")
+    log = spark.createDataFrame([("r", dt.datetime(2025, 6, 3, 6), "missing"), ("r", dt.datetime(2025, 6, 4, 6), "failed")],
+                                "region_id string, run_time timestamp, status string")
+    got = ingest.pending_runs(regions, weather, plants, log, "2025-06-01", "2025-06-04", (6, 18))
+    assert sorted(r["run_time"] for r in got.collect()) == [
+        dt.datetime(2025, 6, 1, 6), dt.datetime(2025, 6, 1, 18), dt.datetime(2025, 6, 2, 18),
+        dt.datetime(2025, 6, 3, 18), dt.datetime(2025, 6, 4, 6), dt.datetime(2025, 6, 4, 18)]
