@@ -201,3 +201,20 @@ def test_pending_runs_skip_stored_and_logged_missing(spark):
     assert sorted(r["run_time"] for r in got.collect()) == [
         dt.datetime(2025, 6, 1, 6), dt.datetime(2025, 6, 1, 18), dt.datetime(2025, 6, 2, 18),
         dt.datetime(2025, 6, 3, 18), dt.datetime(2025, 6, 4, 6), dt.datetime(2025, 6, 4, 18)]
+
+
+def test_run_manifest_statuses(spark):
+    plants = spark.createDataFrame([(1, "r")], "plant_id bigint, region_id string")
+    r_ok, r_part, r_none, r_fail = (dt.datetime(2025, 6, d, 6) for d in (1, 2, 3, 4))
+    rows = [(r_ok, r_ok + dt.timedelta(hours=k), k, 1, dt.datetime(2025, 6, 5)) for k in range(1, 49)]
+    rows += [(r_part, r_part + dt.timedelta(hours=k), k, 1, dt.datetime(2025, 6, 5)) for k in range(1, 11)]
+    rows += [rows[-1]]  # landed twice identically: still one row
+    measures = ", ".join(f"{m} double" for m in ("dswrf", "dni", "dhi", "tcdc", "t2m", "w10m"))
+    weather = spark.createDataFrame([(*r, *(None,) * 6) for r in rows],
+                                    f"run_time timestamp, valid_time timestamp, lead_hours int, plant_id bigint, landed_at timestamp, {measures}")
+    log = spark.createDataFrame(
+        [("r", r, s, dt.datetime(2025, 6, 5, h)) for r, s, h in
+         [(r_ok, "ok", 1), (r_part, "partial", 1), (r_none, "missing", 1), (r_fail, "ok", 1), (r_fail, "failed", 2)]],
+        "region_id string, run_time timestamp, status string, logged_at timestamp")
+    got = {r["run_time"]: (r["status"], r["fhours"], r["rows"]) for r in ingest.run_manifest(weather, plants, log).collect()}
+    assert got == {r_ok: ("ok", 48, 48), r_part: ("partial", 10, 10), r_none: ("missing", 0, 0), r_fail: ("failed", 0, 0)}
