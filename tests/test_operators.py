@@ -218,3 +218,12 @@ def test_run_manifest_statuses(spark):
         "region_id string, run_time timestamp, status string, logged_at timestamp")
     got = {r["run_time"]: (r["status"], r["fhours"], r["rows"]) for r in ingest.run_manifest(weather, plants, log).collect()}
     assert got == {r_ok: ("ok", 48, 48), r_part: ("partial", 10, 10), r_none: ("missing", 0, 0), r_fail: ("failed", 0, 0)}
+
+
+def test_uncovered_plants_use_each_regions_newest_run(spark):
+    plants = spark.createDataFrame([(1, "a", "p1"), (2, "a", "p2"), (3, "b", "p3")],
+                                   "plant_id bigint, region_id string, plant_name string")
+    weather = spark.createDataFrame([(dt.datetime(2025, 6, 1, 6), 1), (dt.datetime(2025, 6, 1, 6), 2),
+                                     (dt.datetime(2025, 6, 2, 6), 1)], "run_time timestamp, plant_id bigint")
+    got = sorted(r["plant_id"] for r in ingest.uncovered_plants(plants, weather).collect())
+    assert got == [2, 3]  # plant 2 missed region a's newest run; region b has no weather at all
