@@ -227,3 +227,14 @@ def test_uncovered_plants_use_each_regions_newest_run(spark):
                                      (dt.datetime(2025, 6, 2, 6), 1)], "run_time timestamp, plant_id bigint")
     got = sorted(r["plant_id"] for r in ingest.uncovered_plants(plants, weather).collect())
     assert got == [2, 3]  # plant 2 missed region a's newest run; region b has no weather at all
+
+
+def test_pending_days_keep_the_newest_and_short_days(spark):
+    regions = spark.createDataFrame([("r", "UTC")], "region_id string, timezone string")
+    full = [dt.datetime(2025, 6, 1) + dt.timedelta(minutes=5 * i) for i in range(288)]
+    short = [dt.datetime(2025, 6, 3) + dt.timedelta(minutes=5 * i) for i in range(100)]
+    newest = [dt.datetime(2025, 6, 4) + dt.timedelta(minutes=5 * i) for i in range(288)]
+    readings = spark.createDataFrame([("r", t) for t in full + short + newest], "region_id string, utc_time timestamp")
+    got = sorted(r["local_date"] for r in ingest.pending_days(regions, readings).collect())
+    # June 2 has no reading, June 3 is short, June 4 is the newest day and never counts as done.
+    assert got == [dt.date(2025, 6, 2), dt.date(2025, 6, 3), dt.date(2025, 6, 4)]
