@@ -238,3 +238,19 @@ def test_pending_days_keep_the_newest_and_short_days(spark):
     got = sorted(r["local_date"] for r in ingest.pending_days(regions, readings).collect())
     # June 2 has no reading, June 3 is short, June 4 is the newest day and never counts as done.
     assert got == [dt.date(2025, 6, 2), dt.date(2025, 6, 3), dt.date(2025, 6, 4)]
+
+
+def test_recalibration_moves_p50_when_both_offsets_share_a_sign(spark):
+    from solstice.operators import calibration
+
+    fc = spark.createDataFrame([("r", T0, T0 + dt.timedelta(hours=6), 80.0, 100.0, 120.0, 200.0),
+                                ("r", T0, T0 + dt.timedelta(hours=7), 80.0, 100.0, 120.0, 0.0)],
+                               "region_id string, run_time timestamp, valid_time timestamp, p10_mw double, "
+                               "p50_mw double, p90_mw double, fleet_clear_mw double")
+    offs = spark.createDataFrame([("r", 0.1, 0.3)], "region_id string, low_offset double, high_offset double")
+    got = sorted(tuple(r) for r in calibration.band_recalibrate(fc, offs).select("valid_time", "p10_mw", "p50_mw", "p90_mw").collect())
+    assert got[0][1:] == pytest.approx((100.0, 120.0, 160.0))  # sorted triple: p50 moved up
+    assert got[1][1:] == (80.0, 100.0, 120.0)  # no ceiling: unchanged
+    none = spark.createDataFrame([("r", None, None)], "region_id string, low_offset double, high_offset double")
+    kept = sorted(tuple(r) for r in calibration.band_recalibrate(fc, none).select("valid_time", "p10_mw", "p50_mw", "p90_mw").collect())
+    assert [k[1:] for k in kept] == [(80.0, 100.0, 120.0)] * 2
