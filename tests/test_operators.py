@@ -254,3 +254,16 @@ def test_recalibration_moves_p50_when_both_offsets_share_a_sign(spark):
     none = spark.createDataFrame([("r", None, None)], "region_id string, low_offset double, high_offset double")
     kept = sorted(tuple(r) for r in calibration.band_recalibrate(fc, none).select("valid_time", "p10_mw", "p50_mw", "p90_mw").collect())
     assert [k[1:] for k in kept] == [(80.0, 100.0, 120.0)] * 2
+
+
+def test_curtailment_audit_counts_missing_days_and_years(spark):
+    hours = spark.createDataFrame(
+        [("r", dt.datetime(2024, 12, 30, 10), 100.0), ("r", dt.datetime(2025, 1, 2, 10), -5.0),
+         ("r", dt.datetime(2025, 1, 2, 11), 40000.0)], "region_id string, utc_time timestamp, curtailed_mw double")
+    got = {r["year"]: r for r in audits.audit_curtailment(hours).collect()}
+    assert got[2024]["hours"] == 1 and got[2024]["missing_days"] == 1  # Dec 31
+    assert got[2025]["negative_hours"] == 1 and got[2025]["high_hours"] == 1 and got[2025]["missing_days"] == 1  # Jan 1
+    total = got[None]
+    assert total["hours"] == 3 and total["missing_days"] == 2
+    assert total["gwh"] == pytest.approx(40.095) and total["mean_gwh_per_year"] == pytest.approx(40.095 / 2)
+    assert got[2024]["mean_gwh_per_year"] is None
