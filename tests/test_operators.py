@@ -267,3 +267,14 @@ def test_curtailment_audit_counts_missing_days_and_years(spark):
     assert total["hours"] == 3 and total["missing_days"] == 2
     assert total["gwh"] == pytest.approx(40.095) and total["mean_gwh_per_year"] == pytest.approx(40.095 / 2)
     assert got[2024]["mean_gwh_per_year"] is None
+
+
+def test_odd_days_flag_the_daylight_saving_day(spark):
+    regions = spark.createDataFrame([("r", "America/Los_Angeles")], "region_id string, timezone string")
+    # Local Nov 1 and Nov 2 2025, complete: Nov 2 has 25 local hours (300 slots).
+    start, end = dt.datetime(2025, 11, 1, 7), dt.datetime(2025, 11, 3, 8)
+    n = int((end - start).total_seconds() // 300)
+    rows = [("r", start + dt.timedelta(minutes=5 * i)) for i in range(n)]
+    readings = spark.createDataFrame(rows, "region_id string, utc_time timestamp")
+    got = {r["local_date"]: r["slots"] for r in audits.audit_odd_days(readings, regions).collect()}
+    assert got == {dt.date(2025, 11, 2): 300}
