@@ -278,3 +278,12 @@ def test_odd_days_flag_the_daylight_saving_day(spark):
     readings = spark.createDataFrame(rows, "region_id string, utc_time timestamp")
     got = {r["local_date"]: r["slots"] for r in audits.audit_odd_days(readings, regions).collect()}
     assert got == {dt.date(2025, 11, 2): 300}
+
+
+def test_large_negatives_keep_small_night_negatives_out(spark):
+    rows = [("r", T0, -3.0), ("r", T0 + dt.timedelta(minutes=5), -150.0), ("r", T0 + dt.timedelta(hours=2), -101.0),
+            ("q", T0, -99.0)]
+    df = spark.createDataFrame(rows, "region_id string, utc_time timestamp, solar_mw double")
+    got = {r["region_id"]: tuple(r)[1:] for r in audits.audit_large_negatives(df).collect()}
+    assert got["r"] == (2, T0 + dt.timedelta(minutes=5), T0 + dt.timedelta(hours=2), -150.0)
+    assert got["q"] == (0, None, None, None)
