@@ -58,6 +58,7 @@ class ByteBpe:
         # Every way to join two tokens into a third, in order of the third's rank.
         merges = [(self.show(t[:i]), self.show(t[i:])) for t in tokens for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         self.model = Tokenizer(models.BPE(vocab={s: i for i, s in enumerate(shown)}, merges=merges, ignore_merges=True))
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
         self.known: dict[str, tuple[int, ...]] = {}
 
     def show(self, data: bytes) -> str:
@@ -81,17 +82,16 @@ class ByteBpe:
     def encode(self, text: str) -> list[int]:
         return next(self.encode_many([text]))
 
-    def offsets(self, text: str, ids: list[int]) -> list[tuple[int, int]]:
-        """Each token's characters in ``text`` (end exclusive).
+    def offsets(self, text: str, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """First and last character (exclusive) of each token in ``text``.
 
         A token that holds only some bytes of a character covers that whole character, so tokens of a
         split character overlap in it.
         """
-        lengths = np.array([len(self.tokens[i]) for i in ids], np.int64)
         data = np.frombuffer(text.encode(), np.uint8)
         character = np.cumsum((data & 0xC0) != 0x80) - 1
-        ends = np.cumsum(lengths)
-        return [(int(character[e - n]), int(character[e - 1]) + 1) for e, n in zip(ends, lengths, strict=True)]
+        ends = np.cumsum(self.sizes[ids]) if ids else np.zeros(0, np.int64)
+        return character[ends - self.sizes[ids]] if ids else ends, character[ends - 1] + 1 if ids else ends
 
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -112,10 +112,17 @@ def read_ranks(path: str) -> tuple[bytes, ...]:
         return parse_ranks(lines)
 
 
-def encode(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
-    """doc_id, token_ids, token_starts and token_ends (characters, end exclusive) of every text.
+def _lists(rows: list) -> pa.Array:
+    values = np.concatenate([np.zeros(0, np.int32), *(np.asarray(r, np.int32) for r in rows)])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]).astype(np.int32)), pa.array(values))
 
-    Null and empty texts have no tokens; one row per input row, repeated or without id alike.
+
+def encode(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, offsets: bool = True) -> DataFrame:
+    """doc_id and token_ids of every text, and with ``offsets`` each token's characters: token_starts and
+    token_ends (exclusive).
+
+    Null and empty texts have no tokens; one row per input row, repeated or without id alike. Every
+    text's ids are decoded again, and anything but the same text is an error.
     """
     tokens = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
@@ -124,14 +131,16 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFram
         for part, _, _ in blocks(batches):
             texts = part.column("text").to_pylist()
             ids = list(bpe.encode_many(texts))
-            at = [bpe.offsets(t, i) for t, i in zip(texts, ids, strict=True)]
-            yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())),
-                pa.array([[a for a, _ in spans] for spans in at], pa.list_(pa.int32())),
-                pa.array([[b for _, b in spans] for spans in at], pa.list_(pa.int32())),
-            ], ["doc_id", "token_ids", "token_starts", "token_ends"])
-
-    return id_and_text(docs).mapInArrow(run, "doc_id long, token_ids array<int>, token_starts array<int>, token_ends array<int>")
+            if any(bpe.decode_bytes(i) != t.encode() for t, i in zip(texts, ids, strict=True)):
+                raise ValueError("token ids do not decode to their text")
+            columns = {"doc_id": part.column("doc_id"), "token_ids": _lists(ids)}
+            if offsets:
+                at = [bpe.offsets(t, i) for t, i in zip(texts, ids, strict=True)]
+                columns |= {"token_starts": _lists([a for a, _ in at]), "token_ends": _lists([b for _, b in at])}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = "doc_id long, token_ids array<int>" + (", token_starts array<int>, token_ends array<int>" if offsets else "")
+    return id_and_text(docs).mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:

@@ -207,3 +207,16 @@ def score(docs: DataFrame, scorer: Scorer | None) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(p, pa.float64())], ["doc_id", "score"])
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, score double").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def keep_good(docs: DataFrame, scorer: Scorer | None) -> DataFrame:
+    """The rows of ``docs``, all columns, that score at least one half; all of them without a scorer."""
+    if scorer is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(scorer)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, ends in blocks(batches):
+            yield part.filter(pa.array(shared.value.score(measures(data, ends)) >= 0.5))
+
+    return docs.mapInArrow(run, docs.schema)

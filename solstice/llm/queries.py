@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solstice.llm import byte_bpe, digest_index, language, personal, perspectives, quality, token_lengths
+from solstice.llm import byte_bpe, digest_index, language, leaks, near_copies, personal, perspectives, quality, repeated_passages, token_lengths
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,6 +38,16 @@ def dialogue_perspectives(spark: SparkSession, root: str) -> DataFrame:
     return perspectives.rotate(table(spark, root, "conversations"))
 
 
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 hundredths of their 4-word shingles."""
+    return near_copies.group_near_copies(table(spark, root, "documents"), words=4, percent=85)
+
+
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without the passages of 200 bytes that occur more than once."""
+    return repeated_passages.remove_repeated(table(spark, root, "documents"), length=200)
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document; one fold in five is never learned from."""
     docs = table(spark, root, "documents")
@@ -64,6 +74,11 @@ def token_length_report(spark: SparkSession, root: str) -> DataFrame:
     return token_lengths.context_limits(token_lengths.length_histogram(table(spark, root, "documents"), vocabulary()))
 
 
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark passages in documents; a document without any has no row."""
+    return leaks.find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which of the documents with equal text stays."""
     return digest_index.deduplicate_once(table(spark, root, "documents"))
