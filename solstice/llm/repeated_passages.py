@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solstice.llm.suffix_arrays import common_prefixes, suffix_array
-from solstice.llm.texts import RollingHash, blocks, byte_values, id_and_text, mix, saved
+from solstice.llm.texts import SHIPPED_BYTES, RollingHash, blocks, byte_values, id_and_text, mix, saved
 from solstice.sources.tables import bounded_broadcast
 
 LENGTH = 200
@@ -31,6 +31,8 @@ ANCHOR = 32
 # Different stretches of one anchor in a shard, and bytes of stretches sorted at once.
 SHARD_STRETCHES = 2048
 SORTED_BYTES = 1 << 20
+# Tables of lists grow most when they are read into memory.
+NESTED_BYTES = SHIPPED_BYTES // 8
 PLACE_BITS = np.uint64(28)
 
 
@@ -111,7 +113,7 @@ def texts_of(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The bytes of stretches: ``wanted`` has anchor, print, shard, copies, row, start and strings."""
     per_row = saved(wanted.groupBy(F.col("row").alias("__row")).agg(F.collect_list(F.struct("anchor", "shard", "print", "copies", "start", "strings")).alias("wanted")), "wanted")
     texts = with_row(docs).select("row", F.encode("text", "UTF-8").alias("data"))
-    one = texts.join(bounded_broadcast(per_row), F.col("row") == F.col("__row")).select("data", F.explode("wanted").alias("w"))
+    one = texts.join(bounded_broadcast(per_row, NESTED_BYTES), F.col("row") == F.col("__row")).select("data", F.explode("wanted").alias("w"))
     return one.select("w.*", F.expr(f"substring(data, w.start + 1, w.strings - 1 + {length})").alias("bytes"))
 
 
@@ -261,5 +263,5 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
             ], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed"])
 
-    joined = with_row(docs).join(bounded_broadcast(spans), F.col("row") == F.col("__row"), "left").select("doc_id", "text", "found")
+    joined = with_row(docs).join(bounded_broadcast(spans, NESTED_BYTES), F.col("row") == F.col("__row"), "left").select("doc_id", "text", "found")
     return joined.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<struct<start:int,end:int>>")

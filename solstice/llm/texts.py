@@ -17,6 +17,10 @@ from solstice.sources.tables import bounded_broadcast
 # bound memory whatever the size of an Arrow batch. A single longer text is handled alone.
 BLOCK_BYTES = 1 << 20
 
+# Largest stored size of a table that is shipped to every task. It takes several times as much in memory,
+# so this is well below what suits plain dimensions.
+SHIPPED_BYTES = 8 << 20
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The two columns the operators read; a null text counts as empty."""
@@ -40,7 +44,7 @@ def only_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFra
     A list of ids within the broadcast limit is shipped to the texts; a longer one is joined by
     shuffle. The id column is renamed first, so other columns of ``docs`` may have any name.
     """
-    wanted = bounded_broadcast(ids.select(F.col("doc_id").alias("__wanted_id")))
+    wanted = bounded_broadcast(ids.select(F.col("doc_id").alias("__wanted_id")), SHIPPED_BYTES)
     return docs.join(wanted, docs["doc_id"].eqNullSafe(F.col("__wanted_id")), how)
 
 
