@@ -31,6 +31,8 @@ ANCHOR = 32
 # Different stretches of one anchor in a shard, and bytes of stretches sorted at once.
 SHARD_STRETCHES = 2048
 SORTED_BYTES = 1 << 20
+# Tasks among which the repeats of an anchor within one block of texts are spread.
+PARTS = 1024
 # Tables of lists grow most when they are read into memory.
 NESTED_BYTES = SHIPPED_BYTES // 8
 PLACE_BITS = np.uint64(28)
@@ -79,14 +81,21 @@ def with_row(docs: DataFrame) -> DataFrame:
 
 
 def anchored(docs: DataFrame, length: int) -> DataFrame:
+    """The stretches of every text. Where a block of texts has an anchor several times, ``again`` is set
+    and all but the first get a ``part`` above zero, which lets them go to different tasks."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, ends in blocks(batches):
             text, anchor, name, start, strings = stretches(data, ends, length)
+            _, first, group, times = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
+            place = np.arange(len(anchor))
+            part_of = np.where(place == first[group], 0, 1 + place % PARTS) if len(anchor) else place
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor.view(np.int64)), pa.array(name.view(np.int64)), part.column("row").take(pa.array(text)),
-                 pa.array(start.astype(np.int32)), pa.array(strings.astype(np.int32))], ["anchor", "print", "row", "start", "strings"])
+                 pa.array(start.astype(np.int32)), pa.array(strings.astype(np.int32)), pa.array(part_of.astype(np.int32)), pa.array(times[group] > 1)],
+                ["anchor", "print", "row", "start", "strings", "part", "again"])
 
-    return with_row(docs).mapInArrow(run, "anchor long, print long, row long, start int, strings int")
+    return with_row(docs).mapInArrow(run, "anchor long, print long, row long, start int, strings int, part int, again boolean")
 
 
 def repeated_only(rows: DataFrame) -> DataFrame:
@@ -100,13 +109,13 @@ def repeated_only(rows: DataFrame) -> DataFrame:
             table = pa.Table.from_batches([held, batch] if held is not None else [batch]).combine_chunks().to_batches()[0]
             anchor = table.column("anchor").to_numpy()
             same = anchor[1:] == anchor[:-1]
-            before, after = np.append(held_equal, same), np.append(same, False)
-            yield table.slice(0, len(anchor) - 1).filter(pa.array((before | after)[:-1]))
+            before = np.append(held_equal, same) | table.column("again").to_numpy(zero_copy_only=False)
+            yield table.slice(0, len(anchor) - 1).filter(pa.array(before[:-1] | same))
             held, held_equal = table.slice(len(anchor) - 1), bool(before[-1])
         if held is not None and held_equal:
             yield held
 
-    return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, rows.schema)
+    return rows.repartition("anchor", "part").sortWithinPartitions("anchor").mapInArrow(run, rows.schema).drop("part", "again")
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
