@@ -144,17 +144,15 @@ def fleet_with_zones(plants: DataFrame, regions: DataFrame, county_zones: DataFr
 def fleet_zones(plants: DataFrame, regions: DataFrame, county_zones: DataFrame, strict: bool = True) -> DataFrame:
     """The fleet: plants of their region's authority, each with its zone.
 
-    With ``strict`` an unmapped county fails the query: the check is part of the zone column, so it
-    cannot be pruned away.
+    With ``strict`` an unmapped county fails the query: the check is a filter, which runs whatever
+    columns are read.
     """
     fleet = fleet_with_zones(plants, regions, county_zones)
-    zone = F.col("zone")
     if strict:
-        zone = F.when(F.col("zone").isNull(), F.raise_error(
-            F.concat(F.lit("county without a zone: "), F.coalesce(F.col("county"), F.lit("null")))
-        ).cast("string")).otherwise(F.col("zone"))
+        unmapped = F.concat(F.lit("county without a zone: "), F.coalesce(F.col("county"), F.lit("null")))
+        fleet = fleet.filter(F.when(F.col("zone").isNull(), F.raise_error(unmapped).cast("boolean")).otherwise(True))
     return fleet.select(
-        "plant_id", "region_id", "county", zone.alias("zone"), "capacity_mw_ac",
+        "plant_id", "region_id", "county", "zone", "capacity_mw_ac",
         "plant_name", "latitude", "longitude", "dc_capacity_mw", "tracking", "tilt", "azimuth",
         "operating_date", "balancing_authority",
     )

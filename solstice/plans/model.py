@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from solstice.operators import audits, calibration, evaluation, learning, splits, training
 from solstice.plans import common
+from solstice.sources.ingest import EmptyResultError
 from solstice.sources.stores import staging_path
 from solstice.sources.tables import Tables, bounded_broadcast
 
@@ -42,10 +43,21 @@ def audit_training_table(spark: SparkSession, root: str) -> DataFrame:
     return audits.audit_training_table(build_training_table(Tables(spark, root)))
 
 
-def _split_design(t: Tables, split: dict | None = None) -> DataFrame:
-    design = training.design_matrix(build_training_table(t))
+def _split(design: DataFrame, split: dict | None = None) -> DataFrame:
     s = {**MODEL_SPLIT, **(split or {})}
-    return common.materialised(splits.trailing_split(design, s["train_months"], s["validate_months"], s["test_months"]))
+    return splits.trailing_split(design, s["train_months"], s["validate_months"], s["test_months"])
+
+
+def _split_design(t: Tables, split: dict | None = None) -> DataFrame:
+    return common.materialised(_split(training.design_matrix(build_training_table(t)), split))
+
+
+def _design_and_model(t: Tables, model_path: str | None, params: dict | None) -> tuple[DataFrame, learning.BandModel]:
+    """Every feature row, and the saved model or else one fitted on the trailing split of those rows."""
+    design = common.materialised(training.design_matrix(build_training_table(t)))
+    if model_path:
+        return design, learning.load_band_model(t.spark, model_path)
+    return design, _fit(common.materialised(_split(design)), params)
 
 
 def _fit(split_rows: DataFrame, params: dict | None = None) -> learning.BandModel:
@@ -79,10 +91,9 @@ def quantile_fit(spark: SparkSession, root: str, path: str | None = None, params
     )
 
 
-def band_predict(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
-    """Megawatt bands for every training-table hour from a freshly fitted model."""
-    rows = _split_design(Tables(spark, root))
-    model = _fit(rows, params)
+def band_predict(spark: SparkSession, root: str, params: dict | None = None, model_path: str | None = None) -> DataFrame:
+    """Megawatt bands for every training-table hour, from a saved model or a freshly fitted one."""
+    rows, model = _design_and_model(Tables(spark, root), model_path, params)
     ratios = learning.predict_ratios(model, rows)
     return learning.band_predict(ratios).select(
         "region_id", "run_time", "valid_time", "lead_hours", "fleet_clear_mw",
@@ -119,16 +130,21 @@ def forecast_rows(model: learning.BandModel, features_rows: DataFrame, offsets:
     return calibration.band_recalibrate(base, offsets)
 
 
-def run_forecast(spark: SparkSession, root: str, run_time: str | None = None, params: dict | None = None) -> DataFrame:
-    """One run's weather (default: each region's newest) to recalibrated p10/p50/p90 forecast rows."""
+def run_forecast(spark: SparkSession, root: str, run_time: str | None = None, params: dict | None = None,
+                 model_path: str | None = None) -> DataFrame:
+    """One run's weather (default: each region's newest) to recalibrated p10/p50/p90 forecast rows.
+
+    The model is loaded from ``model_path``, or fitted anew without one. An unknown run is an error.
+    """
     t = Tables(spark, root)
-    rows = _split_design(t)
-    model = _fit(rows, params)
+    rows, model = _design_and_model(t, model_path, params)
     if run_time is None:
         newest = rows.groupBy("region_id").agg(F.max("run_time").alias("run_time"))
         target = rows.join(bounded_broadcast(newest), ["region_id", "run_time"], "left_semi")
     else:
         target = rows.filter(F.col("run_time") == F.to_timestamp(F.lit(run_time)))
+        if target.isEmpty():
+            raise EmptyResultError(f"no complete weather run of {run_time}")
     offsets = calibration.band_offsets(common.scores(t))
-    return forecast_rows(model, target.drop("period"), offsets)
+    return forecast_rows(model, target, offsets)
 

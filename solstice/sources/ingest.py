@@ -118,7 +118,7 @@ def pending_runs(regions: DataFrame, weather: DataFrame, plants: DataFrame, run_
     reg = regions.select("region_id").join(span, "region_id", "left")
     lo = F.to_date(F.lit(start)) if start else F.col("_lo")
     hi = F.to_date(F.lit(end)) if end else F.col("_hi")
-    days = reg.select("region_id", F.explode(F.sequence(lo, hi)).alias("day"))
+    days = reg.filter(lo <= hi).select("region_id", F.explode(F.sequence(lo, hi)).alias("day"))
     targets = days.select(
         "region_id",
         F.explode(F.array(*[F.lit(h) for h in hours])).alias("_h"), "day",
@@ -201,7 +201,7 @@ def pending_days(regions: DataFrame, readings: DataFrame, start: str | None = No
     reg = regions.select("region_id").join(span, "region_id", "left")
     lo = F.to_date(F.lit(start)) if start else F.col("_first")
     hi = F.date_sub(F.to_date(F.lit(end)), 1) if end else F.col("_newest")
-    days = reg.select("region_id", "_newest", F.explode(F.sequence(lo, hi)).alias("local_date"))
+    days = reg.filter(lo <= hi).select("region_id", "_newest", F.explode(F.sequence(lo, hi)).alias("local_date"))
     done = per_day.join(span, "region_id").filter(
         (F.col("slots") >= done_slots) & (F.col("local_date") < F.col("_newest"))
     ).select("region_id", "local_date")
@@ -220,7 +220,7 @@ def pending_curtailment_days(regions: DataFrame, hours: DataFrame, span: DataFra
     reg = regions.select("region_id").join(span, "region_id", "left")
     lo = F.to_date(F.lit(start)) if start else F.col("first")
     hi = F.to_date(F.lit(end)) if end else F.col("last")
-    days = reg.select("region_id", F.explode(F.sequence(lo, hi)).alias("utc_date"))
+    days = reg.filter(lo <= hi).select("region_id", F.explode(F.sequence(lo, hi)).alias("utc_date"))
     stored = hours.select("region_id", F.to_date("utc_time").alias("utc_date")).distinct()
     return days.filter(F.col("utc_date").isNotNull()).join(stored, ["region_id", "utc_date"], "left_anti")
 
@@ -259,8 +259,9 @@ def generation_cells(sheet: DataFrame, fuel: str = "SUN") -> DataFrame:
     month_cols = []
     for i, m in enumerate(MONTHS, start=1):
         name = next((orig for low, orig in cols.items() if low.endswith(m)), None)
-        if name is not None:
-            month_cols.append((i, name))
+        if name is None:
+            raise TableCheckError(f"generation sheet: no column for {m}")
+        month_cols.append((i, name))
     solar = sheet.filter(F.upper(F.trim(F.col("fuel_code"))) == fuel)
     cells = F.array(*[F.struct(F.lit(i).alias("m"), parse_amount(f"`{c}`").alias("v")) for i, c in month_cols])
     melted = solar.select("plant_id", "report_year", F.inline(cells))
@@ -296,15 +297,15 @@ def weather_finalize(raw: DataFrame) -> DataFrame:
     """Sampled raw grid fields to stored weather rows.
 
     ``raw`` has (run_time, lead_hours, plant_id, sdswrf, vbdsf, vddsf, tcc, t2m, u10, v10). Fields
-    are renamed, wind speed is the length of (u10, v10) and valid_time = run_time + lead. A lead in
-    which any field is missing for some plant is left out for the whole run; other leads are kept.
+    are renamed, wind speed is the length of (u10, v10) and valid_time = run_time + lead. A lead for
+    which some field has no value at any plant is left out, as the grid lacked that field; a single
+    plant's missing value stays null and costs no other row.
     """
     fields = [*RAW_FIELDS, "u10", "v10"]
-    complete = F.lit(True)
-    for f in fields:
-        complete = complete & F.col(f).isNotNull() & ~F.isnan(F.col(f))
-    leads_ok = raw.groupBy("run_time", "lead_hours").agg(F.bool_and(complete).alias("_ok")).filter("_ok").drop("_ok")
-    kept = raw.join(leads_ok, ["run_time", "lead_hours"], "left_semi")
+    clean = raw.withColumns({f: null_nan(f) for f in fields})
+    present = [F.max(F.col(f).isNotNull()).alias(f) for f in fields]
+    leads = clean.groupBy("run_time", "lead_hours").agg(*present).filter(" AND ".join(fields)).select("run_time", "lead_hours")
+    kept = clean.join(leads, ["run_time", "lead_hours"], "left_semi")
     return kept.select(
         "run_time", tc.plus_hours("run_time", F.col("lead_hours")).alias("valid_time"), "lead_hours", "plant_id",
         *[F.col(src).alias(dst) for src, dst in RAW_FIELDS.items() if dst not in ("tcdc", "t2m")],

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solstice.session import ensure_checkpoint_dir
-from solstice.sources.tables import latest_per_key
+from solstice.sources.tables import bounded_broadcast, latest_per_key
 
 
 class TableCheckError(ValueError):
@@ -36,11 +36,11 @@ def remove_staged(spark: SparkSession, path: str) -> None:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """Whether ``path`` holds any data file or partition. Asks the file system, so that a store that
+    cannot be read is an error where it is read, and never taken for an absent one."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path)) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(jvm_path))
 
 
 def check_columns(df: DataFrame, schema: list[tuple[str, str]], required: list[str] | None = None) -> DataFrame:
@@ -61,12 +61,24 @@ def check_columns(df: DataFrame, schema: list[tuple[str, str]], required: list[s
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` via a staging copy; returns the table as read back."""
+    """Replace the table at ``path`` with ``df``; returns the table as read back.
+
+    The new table is written in full beside the old one and then takes its name, so a failure leaves the
+    old table. That one stays beside it too, as ``{path}.former-...``, for whoever keeps the storage to drop.
+    """
     spark = df.sparkSession
-    stage = staging_path(spark, "table")
-    df.write.mode("overwrite").parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").parquet(path)
-    remove_staged(spark, stage)
+    mark = uuid.uuid4().hex
+    new, current, former = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (f"{path}.next-{mark}", path, f"{path}.former-{mark}"))
+    df.write.parquet(new.toString())
+    fs = current.getFileSystem(spark._jsc.hadoopConfiguration())
+    replaced = fs.exists(current)
+    if replaced and not fs.rename(current, former):
+        raise OSError(f"cannot move {path}; the new table is in {new.toString()}")
+    if not fs.rename(new, current):
+        if replaced:
+            fs.rename(former, current)
+        raise OSError(f"cannot name the new table {path}; it is in {new.toString()}")
+    spark.catalog.refreshByPath(path)
     return spark.read.parquet(path)
 
 
@@ -152,22 +164,20 @@ def write_run_partitions(df: DataFrame, root: str, partition_cols: tuple[str, ..
         if n == 0:
             remove_staged(spark, stage)
             return 0
-        df = df.join(F.broadcast(changed), keys or cols, "left_semi") if n <= 100_000 else df.join(changed, keys or cols, "left_semi")
+        df = df.join(bounded_broadcast(changed), keys or cols, "left_semi")
     else:
         n = -1
     staged, stage = _staged(df, "partitions")
     stages.append(stage)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    staged.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(root)
     for stage in stages:
         remove_staged(spark, stage)
     return n
 
 
-def quarantine_write(rejected: DataFrame, root: str, partition_cols: tuple[str, ...] = ("run_key",)) -> None:
-    """Keep rejected rows with their reason; a replayed batch replaces its own runs, never appends twice."""
-    write_run_partitions(rejected, root, partition_cols)
+def quarantine_write(rejected: DataFrame, root: str) -> None:
+    """Keep rejected rows with their reason, by region and run; a replayed batch replaces its own.
+
+    Rows of plants without a region are kept under the region "unknown".
+    """
+    write_run_partitions(rejected.fillna("unknown", subset=["region_id"]), root)

@@ -152,13 +152,14 @@ def test_local_calendar_follows_daylight_saving(spark):
     assert got == [1, 1, 2]
 
 
-def test_weather_finalize_drops_incomplete_leads(spark):
+def test_weather_finalize_drops_leads_lacking_a_field(spark):
     rows = [(T0, 1, 1, 100.0, 50.0, 20.0, 5.0, 290.0, 3.0, 4.0), (T0, 1, 2, 100.0, 50.0, 20.0, 5.0, 290.0, 3.0, 4.0),
-            (T0, 2, 1, 100.0, 50.0, 20.0, 5.0, 290.0, 3.0, 4.0), (T0, 2, 2, 100.0, None, 20.0, 5.0, 290.0, 3.0, 4.0)]
+            (T0, 2, 1, 100.0, None, 20.0, 5.0, 290.0, 3.0, 4.0), (T0, 2, 2, 100.0, float("nan"), 20.0, 5.0, 290.0, 3.0, 4.0),
+            (T0, 3, 1, 100.0, None, 20.0, 5.0, 290.0, 3.0, 4.0), (T0, 3, 2, 100.0, 50.0, 20.0, 5.0, 290.0, 3.0, 4.0)]
     df = spark.createDataFrame(rows, "run_time timestamp, lead_hours int, plant_id bigint, sdswrf double, vbdsf double, "
                                      "vddsf double, tcc double, t2m double, u10 double, v10 double")
-    out = ingest.weather_finalize(df).collect()
-    assert {r["lead_hours"] for r in out} == {1}
+    out = ingest.weather_finalize(df).orderBy("lead_hours", "plant_id").collect()
+    assert [(r["lead_hours"], r["plant_id"], r["dni"]) for r in out] == [(1, 1, 50.0), (1, 2, 50.0), (3, 1, None), (3, 2, 50.0)]
     assert out[0]["w10m"] == 5.0 and out[0]["valid_time"] == T0 + dt.timedelta(hours=1)
 
 
