@@ -22,7 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solstice.llm.components import components
@@ -35,6 +35,8 @@ BAND = 1.4
 BAND_BITS = np.uint64(63)
 # Documents compared with each other at once.
 TILE = 4096
+# How many of a document's preceding keys travel with it, to tell pairs that another key has brought already.
+EARLIER = 8
 BLANKS = np.zeros(256, bool)
 BLANKS[[9, 10, 11, 12, 13, 32]] = True
 PLACES = mix(np.arange(1, 65, dtype=np.uint64))
@@ -198,13 +200,21 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def likely_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of one tile, in different components, that sizes and sketches do not rule out.
 
-    ``rows`` has key, tile, doc_id, component, size and sketch.
+    ``rows`` has key, tile, part, earlier, doc_id, component, size and sketch. Near copies share many keys:
+    a pair that also shares one of the keys in ``earlier`` is left to that key, where it passes as well if it
+    is a link. Documents of one part are compared in the tile of that part alone.
     """
 
-    def compare(ids: np.ndarray, component: np.ndarray, size: np.ndarray, sketch: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def compare(ids: np.ndarray, component: np.ndarray, size: np.ndarray, part: np.ndarray, earlier: np.ndarray,
+                sketch: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        one_part = (part == part[0]).all()
         for i in range(len(ids) - 1):
             distance = np.bitwise_count(sketch[i + 1:] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-            good = i + 1 + np.flatnonzero(may_be_similar(size[i + 1:], size[i], distance, percent) & (component[i + 1:] != component[i]))
+            good = i + 1 + np.flatnonzero(may_be_similar(size[i + 1:], size[i], distance, percent) & (component[i + 1:] != component[i])
+                                          & (one_part | (part[i + 1:] != part[i])))
+            known = earlier[i][earlier[i] != 0]
+            if len(known) and len(good):
+                good = good[~np.isin(earlier[good], known).any(axis=1)]
             if len(good):
                 yield np.minimum(ids[i], ids[good]), np.maximum(ids[i], ids[good])
 
@@ -220,10 +230,12 @@ def likely_pairs(rows: DataFrame, percent: int) -> DataFrame:
             if batch is not None:  # the last tile may go on in the next batch
                 held = table.slice(cuts[-2]).combine_chunks()
                 cuts.pop()
-            ids, component, size = (table.column(c).to_numpy() for c in ("doc_id", "component", "size"))
+            ids, component, size, part = (table.column(c).to_numpy() for c in ("doc_id", "component", "size", "part"))
+            earlier = table.column("earlier").combine_chunks().flatten().to_numpy().reshape(-1, EARLIER)
             sketch = table.column("sketch").to_pylist()
             found = [pair for a, b in zip(cuts[:-1], cuts[1:], strict=True)
-                     for pair in compare(ids[a:b], component[a:b], size[a:b].astype(np.int64), np.frombuffer(b"".join(sketch[a:b]), np.uint64).reshape(b - a, -1))]
+                     for pair in compare(ids[a:b], component[a:b], size[a:b].astype(np.int64), part[a:b], earlier[a:b],
+                                         np.frombuffer(b"".join(sketch[a:b]), np.uint64).reshape(b - a, -1))]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found, strict=True)], ["a", "b"])
 
@@ -271,7 +283,8 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     sketched = saved(sketches(only_ids(single, ids), words, percent), "sketches")
     # With the first document of each shared block: every pair is a tile of its own.
     first = shared.groupBy("leader", "doc_id").agg(F.min("key").alias("key")).select(
-        "key", F.xxhash64("leader", "doc_id").alias("tile"), F.explode(F.array("leader", "doc_id")).alias("doc_id"))
+        "key", F.xxhash64("leader", "doc_id").alias("tile"), F.explode(F.array("leader", "doc_id")).alias("doc_id"),
+        F.lit(0).cast("long").alias("part"), F.array_repeat(F.lit(0).cast("long"), EARLIER).alias("earlier"))
     likely = likely_pairs(_with_sketch(first.withColumn("component", F.col("doc_id")), sketched), percent)
     links = saved(verified(single, saved(likely, "pairs"), words, percent), "links")
     apart = _with_sketch(_tiles(_still_apart(shared, saved(components(links), "components"))), sketched)
@@ -290,21 +303,24 @@ def _with_sketch(rows: DataFrame, sketched: DataFrame) -> DataFrame:
 
 
 def _still_apart(shared: DataFrame, found: DataFrame) -> DataFrame:
-    """key, doc_id and component of the documents of every key that are not all in one component yet."""
+    """key, n, doc_id, component and the document's keys before this one (0: none), of every key whose ``n``
+    documents are not all in one component yet."""
     members = shared.select("key", "doc_id").unionAll(shared.select("key", "leader").distinct())
     of = found.select(F.col("node").alias("__node"), "component")
     rows = saved(members.join(of, F.col("doc_id") == F.col("__node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")), "block-components")
     mixed = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
-    return rows.join(mixed.filter("low < high AND n > 2").select("key", "n"), "key")
+    order = Window.partitionBy("doc_id").orderBy("key")
+    earlier = F.array(*[F.lag("key", k, 0).over(order) for k in range(1, EARLIER + 1)])
+    return rows.join(mixed.filter("low < high AND n > 2").select("key", "n"), "key").withColumn("earlier", earlier)
 
 
 def _tiles(rows: DataFrame) -> DataFrame:
     """Each key's ``n`` documents dealt into parts, and every two parts put together once as a tile."""
     parts = F.ceil(F.col("n") / (TILE // 2))
-    own = F.pmod(F.xxhash64("doc_id"), parts)
+    part = F.pmod(F.xxhash64("doc_id"), parts)
     other = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-    dealt = rows.withColumns({"parts": parts, "own": own}).withColumn("other", other)
-    return dealt.withColumn("tile", F.least("own", "other") * F.col("parts") + F.greatest("own", "other")).drop("n", "parts", "own", "other")
+    dealt = rows.withColumns({"parts": parts, "part": part}).withColumn("other", other)
+    return dealt.withColumn("tile", F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).drop("n", "parts", "other")
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
