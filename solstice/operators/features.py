@@ -27,6 +27,13 @@ def fleet_weather(weather: DataFrame, fleet: DataFrame) -> DataFrame:
     return weather.join(fleet_dimension(fleet), ["plant_id", "region_id"])
 
 
+def expected_plants(fleet: DataFrame) -> DataFrame:
+    """(region_id, zone, plants_expected) of every zone and of the whole fleet: what a full sum holds."""
+    zones = fleet.groupBy("region_id", "zone").agg(F.count(F.lit(1)).alias("plants_expected"))
+    whole = zones.groupBy("region_id").agg(F.sum("plants_expected").alias("plants_expected"))
+    return zones.unionByName(whole.withColumn("zone", F.lit(config.FLEET)))
+
+
 def runs_missing_plants(presence: DataFrame, fleet: DataFrame) -> DataFrame:
     """Runs in which some fleet plant has no row at all: (region_id, run_time, present, expected).
 
@@ -87,21 +94,28 @@ def zone_pivot(zone_long: DataFrame, zones: list[str] = config.ZONES) -> DataFra
 
 
 def zone_power(weather: DataFrame, fleet: DataFrame, plants: DataFrame) -> DataFrame:
-    """Physical and clear-sky megawatts per zone and fleet, with capacity-weighted cos(zenith)."""
+    """Physical and clear-sky megawatts per zone and fleet, with capacity-weighted cos(zenith).
+
+    ``plants`` counts the plants with an estimate. Where that is fewer than ``plants_expected`` the
+    megawatts are null, since a partial sum would pass for a dip in output.
+    """
     est = power.plant_estimate(fleet_weather(weather, fleet).drop("zone", "capacity_mw_ac"), plants)
     rows = est.join(fleet_dimension(fleet), ["plant_id", "region_id"])
     by_zone = rows.groupBy(*KEYS, "zone").agg(
         F.sum("ac_mw").alias("ac_mw"), F.sum("clear_mw").alias("clear_mw"),
         F.sum(F.col("cos_zenith") * F.col("capacity_mw_ac")).alias("cz_num"), F.sum("capacity_mw_ac").alias("cz_den"),
+        F.count("ac_mw").alias("plants"),
     )
     fleet_rows = by_zone.groupBy(*KEYS).agg(
         F.sum("ac_mw").alias("ac_mw"), F.sum("clear_mw").alias("clear_mw"),
-        F.sum("cz_num").alias("cz_num"), F.sum("cz_den").alias("cz_den"),
+        F.sum("cz_num").alias("cz_num"), F.sum("cz_den").alias("cz_den"), F.sum("plants").alias("plants"),
     ).withColumn("zone", F.lit(config.FLEET))
-    both = by_zone.unionByName(fleet_rows)
+    both = by_zone.unionByName(fleet_rows).join(bounded_broadcast(expected_plants(fleet)), ["region_id", "zone"])
+    full = F.col("plants") == F.col("plants_expected")
     return both.select(
-        *KEYS, tc.hours_between("run_time", "valid_time").alias("lead_hours"), "zone", "ac_mw", "clear_mw",
-        F.try_divide(F.col("cz_num"), F.col("cz_den")).alias("cos_zenith"),
+        *KEYS, tc.hours_between("run_time", "valid_time").alias("lead_hours"), "zone",
+        F.when(full, F.col("ac_mw")).alias("ac_mw"), F.when(full, F.col("clear_mw")).alias("clear_mw"),
+        F.try_divide(F.col("cz_num"), F.col("cz_den")).alias("cos_zenith"), "plants", "plants_expected",
     )
 
 
@@ -111,7 +125,7 @@ def zone_features_wide(weather: DataFrame, fleet: DataFrame, plants: DataFrame,
 
     Plant rows go through the physics and are summed straight into ``{zone}_{var}`` columns with
     conditional sums, so the weather is shuffled once (map-side combined) into region-run-hour rows.
-    Weather means of an empty zone are null, its power 0.
+    Weather means of an empty zone are null, its power 0. Power is null where a plant's estimate is missing.
     """
     complete = complete_runs(weather, fleet, presence)
     est = power.plant_estimate(
@@ -129,14 +143,18 @@ def zone_features_wide(weather: DataFrame, fleet: DataFrame, plants: DataFrame,
         aggs += [
             F.coalesce(F.sum(F.when(inz, F.col("ac_mw"))), F.lit(0.0)).alias(f"{z}_ac_mw"),
             F.coalesce(F.sum(F.when(inz, F.col("clear_mw"))), F.lit(0.0)).alias(f"{z}_clear_mw"),
+            F.count(F.when(inz, F.col("ac_mw"))).alias(f"_{z}_plants"),
         ]
     aggs += [F.sum(F.col("cos_zenith") * cap).alias("_cz_n"), F.sum(cap).alias("_cz_d")]
-    wide = rows.groupBy(*KEYS).agg(*aggs)
     names = [*zones, config.FLEET]
+    expected = expected_plants(fleet).groupBy("region_id").agg(
+        *[F.coalesce(F.max(F.when(F.col("zone") == z, F.col("plants_expected"))), F.lit(0)).alias(f"_{z}_expected") for z in names])
+    wide = rows.groupBy(*KEYS).agg(*aggs).join(bounded_broadcast(expected), "region_id")
     return wide.select(
         *KEYS, tc.hours_between("run_time", "valid_time").alias("lead_hours"),
         *[F.try_divide(F.col(f"_{z}_{m}_n"), F.col(f"_{z}_{m}_d")).alias(f"{z}_{m}") for z in names for m in config.ZONE_MEASURES],
-        *[F.col(f"{z}_{p}") for z in names for p in ("ac_mw", "clear_mw")],
+        *[F.when(F.col(f"_{z}_plants") == F.col(f"_{z}_expected"), F.col(f"{z}_{p}")).alias(f"{z}_{p}")
+          for z in names for p in ("ac_mw", "clear_mw")],
         F.try_divide(F.col("_cz_n"), F.col("_cz_d")).alias("fleet_cos_zenith"),
     )
 

@@ -19,6 +19,8 @@ PLANT_GEOMETRY = [
     "tracking", "tilt", "azimuth", "operating_date",
 ]
 
+WEATHER_INPUTS = ["dswrf", "dni", "dhi", "t2m", "w10m"]
+
 
 def plant_dimension(plants: DataFrame) -> DataFrame:
     """The plant columns the physics needs, as a checked broadcast dimension."""
@@ -60,7 +62,10 @@ def _sky_power(df: DataFrame, ghi: str, dni: str, dhi: str, prefix: str) -> Data
             solar.dc_power("dc_capacity_mw", poa, cell)
         ),
     )
-    return df.withColumn(f"{prefix}ac_mw", solar.ac_power(dc, "capacity_mw_ac"))
+    known = F.lit(True)
+    for measure in WEATHER_INPUTS:
+        known = known & F.col(measure).isNotNull()
+    return df.withColumn(f"{prefix}ac_mw", F.when(known, solar.ac_power(dc, "capacity_mw_ac")))
 
 
 def plane_irradiance(oriented: DataFrame) -> DataFrame:
@@ -80,7 +85,8 @@ def plant_estimate(weather: DataFrame, plants: DataFrame, turbidity: float = sol
     """AC megawatts under the forecast sky (``ac_mw``) and under a clear sky (``clear_mw``).
 
     ``weather`` is current weather with ``region_id, run_time, valid_time, lead_hours, plant_id``
-    and the six measures. Output: one row per input row with the geometry that later stages need.
+    and the six measures. Output: one row per input row with the geometry that later stages need. Both
+    estimates are null where a measure that the physics uses is null.
     """
     df = panel_orientation(sun_position(weather, plants))
     df = clear_sky_irradiance(df, turbidity)

@@ -22,11 +22,18 @@ def weather(t: Tables) -> DataFrame:
 
 def stored_weather(t: Tables) -> DataFrame:
     """Current weather as the run store keeps it: valid rows only (lead 1..48, valid time equal to
-    run time plus lead, all six measures present). Power, totals and training read this."""
+    run time plus lead, all six measures present). Estimates of single plants read this."""
     cw = weather(t)
     return cw.filter(ingest.weather_validity(cw).isNull())
 
 
+def timed_weather(t: Tables) -> DataFrame:
+    """Current weather with a valid lead and time; measures may be null. Sums over plants read this, so
+    that a plant without a measure is known to be missing from them."""
+    cw = weather(t)
+    return cw.filter(ingest.weather_validity(cw, measures=()).isNull())
+
+
 def presence(t: Tables) -> DataFrame:
     """(region_id, run_time, plant_id) of every landed weather key: which plants each run holds."""
     return t.weather.select("run_time", "plant_id").distinct().join(plant_regions(t.plants), "plant_id")

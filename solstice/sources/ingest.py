@@ -36,9 +36,9 @@ def require_columns(df: DataFrame, required: list[str], what: str) -> None:
 # ---------------------------------------------------------------- weather store
 
 
-def weather_validity(df: DataFrame, max_lead: int = 48) -> Column:
-    """Null when the row is valid, else the first reason it is rejected."""
-    measures_null = [F.when(F.col(m).isNull(), F.lit(f"null {m}")) for m in config.MEASURES]
+def weather_validity(df: DataFrame, max_lead: int = 48, measures: tuple[str, ...] = tuple(config.MEASURES)) -> Column:
+    """Null when the row is valid, else the first reason it is rejected. ``measures`` must not be null."""
+    measures_null = [F.when(F.col(m).isNull(), F.lit(f"null {m}")) for m in measures]
     return F.coalesce(
         F.when(F.col("region_id").isNull(), F.lit("unknown plant")),
         F.when(~F.col("lead_hours").between(1, max_lead), F.lit("lead out of range")),

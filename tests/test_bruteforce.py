@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from solstice.operators import live, power, training
+from solstice.operators import features, live, power, training
 from solstice.plans import common, physics
 from solstice.sources.tables import Tables
 
@@ -15,7 +16,7 @@ from solstice.sources.tables import Tables
 def estimates(spark, odd):
     t = Tables(spark, odd)
     fleet = common.fleet(t)
-    est = power.plant_estimate(common.stored_weather(t), t.plants).join(
+    est = power.plant_estimate(common.timed_weather(t), t.plants).join(
         fleet.select("plant_id", "zone", "county"), "plant_id")
     return est.select("region_id", "run_time", "valid_time", "lead_hours", "plant_id", "zone", "county",
                       "zenith", "ac_mw", "clear_mw").toPandas()
@@ -33,14 +34,26 @@ def brute_hour_means(est: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out)
 
 
+def full_sums(est: pd.DataFrame, group: list[str], expected: pd.Series | int) -> pd.DataFrame:
+    """Sums per group, null where fewer plants than expected have an estimate."""
+    g = est.groupby(group)
+    out = g[["ac_mw", "clear_mw"]].sum()
+    count = g["ac_mw"].count()
+    want = count.index.get_level_values(-1).map(expected) if isinstance(expected, pd.Series) else expected
+    return out.where(pd.Series(count.to_numpy() == np.asarray(want), out.index), np.nan).reset_index()
+
+
 def test_level_totals_equal_brute_force(spark, odd, estimates):
     aligned = brute_hour_means(estimates)
     aligned["county"] = aligned["county"].str.strip().str.lower()
+    fleet = common.fleet(Tables(spark, odd)).toPandas()
+    fleet["county"] = fleet["county"].str.strip().str.lower()
+    assert fleet["region_id"].nunique() == 1
     got = physics.level_totals(spark, odd).toPandas()
     keys = ["run_time", "valid_time"]
     for level, col in (("region", None), ("zone", "zone"), ("county", "county")):
         group = keys + ([col] if col else [])
-        want = aligned.groupby(group)[["ac_mw", "clear_mw"]].sum(min_count=1).reset_index()
+        want = full_sums(aligned, group, fleet.groupby(col).size() if col else len(fleet))
         part = got[got["level"] == level].copy()
         if col:
             part = part.rename(columns={"name": col})
@@ -69,7 +82,7 @@ def test_zone_power_equal_brute_force(spark, odd, estimates):
     got = physics.zone_power(spark, odd).toPandas()
     est = estimates
     assert set(got["run_time"]) == set(est["run_time"])
-    by_zone = est.groupby(["run_time", "valid_time", "zone"])[["ac_mw", "clear_mw"]].sum(min_count=1).reset_index()
+    by_zone = full_sums(est, ["run_time", "valid_time", "zone"], common.fleet(Tables(spark, odd)).toPandas().groupby("zone").size())
     merged = by_zone.merge(got, on=["run_time", "valid_time", "zone"])
     assert len(merged) == len(by_zone)
     assert np.allclose(merged["ac_mw_x"], merged["ac_mw_y"], rtol=1e-9, atol=1e-6, equal_nan=True)
@@ -80,7 +93,7 @@ def test_zone_power_equal_brute_force(spark, odd, estimates):
 def test_training_table_has_the_declared_columns(spark, odd):
     table = training.training_table
     got = common.materialised(
-        table(training.feature_table(common.stored_weather(Tables(spark, odd)), common.fleet(Tables(spark, odd)),
+        table(training.feature_table(common.timed_weather(Tables(spark, odd)), common.fleet(Tables(spark, odd)),
                                      Tables(spark, odd).plants, Tables(spark, odd).regions),
               common.labels(Tables(spark, odd)), Tables(spark, odd).regions))
     assert got.columns == ["region_id", *training.TRAINING_COLUMNS]
@@ -89,3 +102,25 @@ def test_training_table_has_the_declared_columns(spark, odd):
     dupes = got.groupBy("region_id", "run_time", "valid_time").count().filter("count > 1")
     assert dupes.count() == 0, dupes.collect()[:3]
     assert live.SCORE_COLS[0] == "region_id"
+
+
+def test_a_plant_without_a_measure_makes_totals_null_and_costs_no_row(spark, small):
+    t = Tables(spark, small)
+    fleet = common.fleet(t)
+    run = t.weather.agg(F.min("run_time")).first()[0]
+    measures = ["dswrf", "dni", "dhi", "tcdc", "t2m", "w10m"]
+    weather = common.materialised(common.timed_weather(t).filter(F.col("run_time") == run).fillna(1.0, subset=measures))
+    plant = weather.join(fleet, ["plant_id", "region_id"], "left_semi").agg(F.min("plant_id")).first()[0]
+    hole = weather.withColumn("dni", F.when((F.col("plant_id") != plant) | (F.col("lead_hours") != 20), F.col("dni")))
+    unused = weather.withColumn("tcdc", F.lit(None).cast("double"))
+
+    def fleet_rows(w):
+        rows = features.zone_power(w, fleet, t.plants).filter("zone = 'fleet'").collect()
+        return {(r["region_id"], r["lead_hours"]): (r["ac_mw"], r["plants"], r["plants_expected"]) for r in rows}
+
+    before, after = fleet_rows(weather), fleet_rows(hole)
+    region = fleet.filter(F.col("plant_id") == plant).first()["region_id"]
+    assert before.keys() == after.keys() and before[region, 20][0] is not None
+    assert after[region, 20] == (None, before[region, 20][1] - 1, before[region, 20][2])
+    assert {k: v[1:] for k, v in before.items() if k != (region, 20)} == {k: v[1:] for k, v in after.items() if k != (region, 20)}
+    assert {k: v[1:] for k, v in fleet_rows(unused).items()} == {k: v[1:] for k, v in before.items()}
