@@ -7,7 +7,7 @@ is covered by a few stretches, one per anchor. Anchors that occur once are done
 occurs twice as a whole is repeated throughout. What is left are stretches that share an anchor but not
 all of their text, mostly at the ends of repeated passages: these are dealt into shards by anchor, and
 each shard finds its repeated strings by a suffix array and the common prefixes of neighbours. An anchor
-with very many different stretches is spread over several shards, whose remaining strings are merged
+with very many different stretches is spread over several shards, whose different strings are merged
 by binary search.
 """
 
@@ -158,7 +158,7 @@ def runs_of(owner: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def compare_in_shards(texts: DataFrame, length: int) -> DataFrame:
     """print, first, last, string: runs of repeated strings of every stretch (string null), and, for
-    anchors spread over several shards, each string that its shard has once (string its hash)."""
+    anchors spread over several shards, one place of each different string in a shard (string its hash)."""
 
     def sort_shards(table: pa.Table) -> pa.RecordBatch:
         pieces, strings = table.column("bytes").to_pylist(), table.column("strings").to_numpy()
@@ -168,14 +168,13 @@ def compare_in_shards(texts: DataFrame, length: int) -> DataFrame:
         columns = [names[piece], first, last]
         hashes = np.zeros(0, np.uint64)
         if spread.any():
-            done = owner * (1 << 20) + offset
             every = np.repeat(np.flatnonzero(spread), strings[spread])
             at = np.concatenate([np.arange(s) for s in strings[spread]])
-            left = ~np.isin(every * (1 << 20) + at, done)
-            every, at = every[left], at[left]
             ends = np.cumsum([0, *map(len, pieces)])
             rolling = RollingHash(np.frombuffer(b"".join(pieces), np.uint8), byte_values())
-            hashes = rolling.of(ends[every] + at, ends[every] + at + length)
+            # A string repeated here goes along once, as the only copy in another shard needs its partner.
+            hashes, one = np.unique(rolling.of(ends[every] + at, ends[every] + at + length), return_index=True)
+            every, at = every[one], at[one]
             columns = [np.concatenate([a, b]) for a, b in zip(columns, (names[every], at, at), strict=True)]
         string = pa.array(np.concatenate([np.zeros(len(piece), np.uint64), hashes]).view(np.int64), mask=np.arange(len(piece) + len(hashes)) < len(piece))
         return pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2].astype(np.int32)), string],
@@ -203,7 +202,7 @@ def compare_in_shards(texts: DataFrame, length: int) -> DataFrame:
 
 
 def merge_shards(rows: DataFrame) -> DataFrame:
-    """Of strings that their shard has once, those that another shard has too: each sorted part is
+    """Of the different strings of every shard, those that another shard has too: each sorted part is
     searched for its own strings, and those found more than once are repeated."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

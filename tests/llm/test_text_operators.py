@@ -112,6 +112,22 @@ def test_repeated_passages_equal_brute_force(docs, rows, shard, monkeypatch):
     assert Counter(got) == Counter(want)
 
 
+def test_repeats_split_unevenly_over_shards_all_go(spark, monkeypatch):
+    """Each made-up passage is in three texts; shards of an anchor are sorted apart, often two copies in one and one in another."""
+    monkeypatch.setattr(repeated_passages, "SHARD_STRETCHES", 2)
+    monkeypatch.setattr(repeated_passages, "SORTED_BYTES", 1)
+    batch_rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    rng = random.Random(6)
+    passages = ["".join(rng.choice("abcdefgh ") for _ in range(200)) for _ in range(12)]
+    texts = [f"{sentence(rng, 40)}{k}{p}{k}{sentence(rng, 40)}" for p in passages for k in range(3)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        got = repeated_passages.remove_repeated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    assert {r.doc_id: [texts[r.doc_id][s.start: s.end] for s in r.removed] for r in got} == {k: [passages[k // 3]] for k in range(len(texts))}
+
+
 def test_suffix_arrays_and_common_prefixes():
     rng = random.Random(1)
     for _ in range(60):
