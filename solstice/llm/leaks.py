@@ -20,15 +20,19 @@ from pyspark.sql import functions as F
 from solstice.llm.texts import RollingHash, blocks, id_and_text, mix
 
 Q = 10
-# A leaked passage of 120 characters always contains a whole probe; shorter items are one probe.
+# Items up to this length are one probe. In longer ones the probes start so close together that any 80
+# characters of an item differ from some probe by three characters at an end, within the edits allowed.
 PROBE = 80
-STEP = 40
+STEP = 7
+# Stretches of one item that are at most this far apart in a text are one leak.
+JOINED = 40
 # Share of a probe's characters that may be edited.
 EDITS = 0.08
 # Items below this length are too short to tell a leak from chance, and match nothing.
 SHORTEST = 20
-# Characters of benchmark text indexed at once.
-INDEXED_CHARS = 2_000_000
+# Characters of benchmark text indexed at once. The index takes about 160 bytes for each, and six times as
+# much while it is built.
+INDEXED_CHARS = 400_000
 
 FOLDED = np.array([ord(low) if len(low := chr(c).lower()) == 1 else c for c in range(0x10000)], np.uint32)
 FOLDED[[9, 10, 11, 12, 13, 0xA0]] = 32
@@ -150,7 +154,7 @@ def find_in_texts(index: Index, texts: list[str]) -> list[tuple[int, int, int, i
                      np.minimum(end - starts[text], size).tolist(), edits[good].tolist(), strict=True)
     joined: list[list[int]] = []
     for text, item, start, end, edits in sorted(found):
-        if joined and joined[-1][:2] == [text, item] and start <= joined[-1][3] + STEP:
+        if joined and joined[-1][:2] == [text, item] and start <= joined[-1][3] + JOINED:
             joined[-1][3:] = [max(joined[-1][3], end), max(joined[-1][4], edits)]
         else:
             joined.append([text, item, start, end, edits])

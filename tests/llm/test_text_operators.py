@@ -267,6 +267,15 @@ def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark):
     assert {r.doc_id for r in leaks.without_leaks(frame, benchmark).collect()} == {k for k, _ in docs if k >= 100}
 
 
+def test_quotes_of_eighty_characters_are_found_wherever_they_begin():
+    rng = random.Random(9)
+    item = sentence(rng, 80)[:300]
+    index = leaks.build_index([(1, item)])
+    texts = [f"{sentence(rng, 30)} # {item[k: k + 80]} # {sentence(rng, 30)}" for k in range(len(item) - 79)]
+    found = leaks.find_in_texts(index, texts)
+    assert [(text, owner) for text, owner, *_ in found] == [(k, 1) for k in range(len(texts))]
+
+
 def test_language_gradient_and_held_out_accuracy():
     rng = np.random.default_rng(0)
     net = language.fresh_network(["a", "b"], 3, 1)
