@@ -33,9 +33,11 @@ SPANS_PER_KIND = 60
 ROUNDS = 8
 
 WORD = re.compile(r"[^\W\d_]+|[0-9]+|\S")
-# Signs of a respelled address; all other places worth a look hold an at sign or seven digits.
-SPELLED = ("(at)", "[at]", " at ")
-SPELLED_DOTS = (" dot ", "(dot)", "[dot]", "[.]")
+# Signs of a respelled address, in any case and also where two share a blank; all other places worth a look
+# hold an at sign or seven digits.
+SPELLED = re.compile(r"(?=(\(at\)|\[at\]| at ))", re.IGNORECASE)
+# Texts without any of these, in lower case, have no respelled address.
+SPELLED_HINTS = (" dot ", "(dot)", "[dot]", "[.]", "(at)", "[at]")
 
 
 @dataclass
@@ -267,12 +269,9 @@ def places(text: str, groups: list[tuple[int, int, str]], base: list[tuple[int,
             marks.append(near[:2])
     if "@" in text:
         marks += [m.span() for m in re.finditer("@", text)]
-    if any(dot in text for dot in SPELLED_DOTS) or "(at)" in text or "[at]" in text:
-        for sign in SPELLED:
-            at = text.find(sign)
-            while at >= 0:
-                marks.append((at, at + len(sign)))
-                at = text.find(sign, at + 1)
+    lower = text.lower()  # its positions may differ from those of the text
+    if any(hint in lower for hint in SPELLED_HINTS):
+        marks += [m.span(1) for m in SPELLED.finditer(text)]
     out: list[tuple[int, int]] = []
     known = sorted((a, b) for a, _, b in base)
     k = 0

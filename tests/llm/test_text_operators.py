@@ -207,8 +207,8 @@ def test_patterns_equal_plain_regular_expressions():
     assert personal_rules.find_all("4111 1111-1111 1111, 4111111111111112") == [(0, "card", 19)]
 
 
-def test_respelled_personal_data_is_found():
-    """Made-up people, addresses and numbers, half of them for training and half held out."""
+def made_up_personal_data():
+    """Made-up addresses and numbers of all kinds, with words around them."""
     rng = np.random.default_rng(0)
     found = []
     for k in range(160):
@@ -216,6 +216,12 @@ def test_respelled_personal_data_is_found():
         card = next(digits + str(c) for c in range(10) if personal_rules.passes_luhn(digits + str(c)))
         value = [f"name{k}@host{k % 7}.example.org", ".".join(map(str, rng.integers(1, 255, 4))), card, f"+1 ({rng.integers(200, 999)}) 555-{rng.integers(1000, 9999)}"][k % 4]
         found.append(("please write to", value, "or call again", k % 4))
+    return found
+
+
+def test_respelled_personal_data_is_found():
+    """Half of the made-up data is for training and half held out."""
+    found = made_up_personal_data()
     field = personal.train(personal.examples_from(found[:80]))
     right = 0
     held_out = personal.examples_from(found[80:], seed=12)
@@ -225,6 +231,14 @@ def test_respelled_personal_data_is_found():
     assert right / len(held_out) > 0.9
 
 
+def test_respelled_addresses_are_found_in_any_case():
+    """Made-up addresses after letters that are longer in lower case."""
+    field = personal.train(personal.examples_from(made_up_personal_data()[:80]))
+    for address in ("ann (at) example (dot) org", "ANN (AT) EXAMPLE (DOT) ORG", "Ann At Example Dot Org"):
+        text = f"\u0130\u0130 please write to {address} or call again"
+        assert [(text[a:b], kind) for a, kind, b in personal.added_spans(field, text, [], [])] == [(address, "email")]
+
+
 def test_segment_probabilities_equal_enumeration():
     rng = np.random.default_rng(3)
     field = personal.Field(rng.normal(size=(5, personal.FEATURES)), rng.normal(size=(5, 5)))
