@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,10 @@ OTHER = len(KINDS)
 # Most tokens in one entity, and tokens of context read on both sides of a place worth a look.
 LONGEST = 16
 CONTEXT = 4
+# Tokens after an "at" among which a "dot" makes it the sign of an address.
+AHEAD = 8
+# Start tokens whose segments are scored at once, which bounds memory in a stretch of any length.
+SCORED = 400
 # Bounds of the training sample: texts searched for spans, and spans learned from per kind.
 SAMPLE_TEXTS = 20_000
 SPANS_PER_KIND = 60
@@ -104,13 +108,14 @@ def span_features(text: str, tokens: list[tuple[int, int]], i: int, j: int) -> n
     return f
 
 
-def candidates(text: str, tokens: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def candidates(text: str, tokens: list[tuple[int, int]], first: int = 0, count: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start token, end token and features of every segment: each single token, and each longer stretch
-    up to ``LONGEST`` tokens that could be an entity."""
+    up to ``LONGEST`` tokens that could be an entity. With ``count`` only those that start at one of so many
+    tokens from ``first`` on."""
     starts, ends, rows = [], [], []
     words = [text[a:b].lower() for a, b in tokens]
-    strong = [w[0] in "0123456789@" or w == "at" and (words[max(0, k - 1)] in ("(", "[") or "dot" in words[k: k + 8]) for k, w in enumerate(words)]
-    for i in range(len(tokens)):
+    strong = [w[0] in "0123456789@" or w == "at" and (words[max(0, k - 1)] in ("(", "[") or "dot" in words[k: k + AHEAD]) for k, w in enumerate(words)]
+    for i in range(first, len(tokens) if count is None else min(first + count, len(tokens))):
         head = text[tokens[i][0]]
         opens = head.isalnum() or head in "+("
         for j in range(i + 1, min(i + LONGEST, len(tokens)) + 1):
@@ -121,6 +126,14 @@ def candidates(text: str, tokens: list[tuple[int, int]]) -> tuple[np.ndarray, np
     return np.array(starts), np.array(ends), np.array(rows, np.float32).reshape(-1, FEATURES)
 
 
+def candidate_parts(text: str, tokens: list[tuple[int, int]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The same segments as ``candidates`` gives, those of ``SCORED`` start tokens at a time."""
+    for first in range(0, len(tokens), SCORED):
+        low = max(0, first - 1)
+        starts, ends, rows = candidates(text, tokens[low: first + SCORED + LONGEST + AHEAD], first - low, SCORED)
+        yield starts + low, ends + low, rows
+
+
 def segment_scores(field: Field, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Score of every segment as each kind; what is no entity is cut into single tokens."""
     scores = rows @ field.spans.T
@@ -130,24 +143,27 @@ def segment_scores(field: Field, starts: np.ndarray, ends: np.ndarray, rows: np.
 
 def best_path(field: Field, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> list[tuple[int, int, int]]:
     """The most likely segmentation, as (start token, end token, kind) of its entities."""
-    if not len(starts):
-        return []
-    scores = segment_scores(field, starts, ends, rows)
-    length = int(ends.max())
+    return best_path_of_parts(field, int(ends.max()), [(starts, ends, rows)]) if len(starts) else []
+
+
+def best_path_of_parts(field: Field, length: int, parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[tuple[int, int, int]]:
+    """``best_path`` through ``length`` tokens whose segments come in parts, by start token."""
     best = np.full((length + 1, OTHER + 1), -np.inf)
     best[0, OTHER] = 0
-    back: dict[tuple[int, int], tuple[int, int]] = {}
-    for s in np.argsort(starts, kind="stable"):
-        i, j = int(starts[s]), int(ends[s])
-        through = best[i][:, None] + field.follows
-        previous = through.argmax(axis=0)
-        reached = through.max(axis=0) + scores[s]
-        for kind in np.flatnonzero(reached > best[j]):
-            best[j, kind] = reached[kind]
-            back[j, int(kind)] = (i, int(previous[kind]))
+    back = np.zeros((length + 1, OTHER + 1, 2), np.int32)
+    for starts, ends, rows in parts:
+        scores = segment_scores(field, starts, ends, rows)
+        for s in np.argsort(starts, kind="stable"):
+            i, j = int(starts[s]), int(ends[s])
+            through = best[i][:, None] + field.follows
+            previous = through.argmax(axis=0)
+            reached = through.max(axis=0) + scores[s]
+            for kind in np.flatnonzero(reached > best[j]):
+                best[j, kind] = reached[kind]
+                back[j, kind] = i, previous[kind]
     at, kind, found = length, int(best[length].argmax()), []
     while at > 0:
-        i, previous = back[at, kind]
+        i, previous = back[at, kind].tolist()
         if kind != OTHER:
             found.append((i, at, kind))
         at, kind = i, previous
@@ -288,22 +304,16 @@ def places(text: str, groups: list[tuple[int, int, str]], base: list[tuple[int,
     return out
 
 
-# Tokens decoded at once: a stretch of digits of any length is cut into such parts.
-DECODED = 400
-
-
 def added_spans(field: Field, text: str, groups: list[tuple[int, int, str]], base: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
     """Entities of the field that touch none of the patterns' matches."""
     taken = sorted((a, b) for a, _, b in base)
     found = []
     for a, b in places(text, groups, base):
         tokens = [(a + m.start(), a + m.end()) for m in WORD.finditer(text[a:b])]
-        for part in range(0, len(tokens), DECODED):
-            own = tokens[part: part + DECODED]
-            for i, j, kind in best_path(field, *candidates(text, own)):
-                start, end = own[i][0], own[j - 1][1]
-                if not any(start < q and p < end for p, q in taken):
-                    found.append((start, KINDS[kind], end))
+        for i, j, kind in best_path_of_parts(field, len(tokens), candidate_parts(text, tokens)):
+            start, end = tokens[i][0], tokens[j - 1][1]
+            if not any(start < q and p < end for p, q in taken):
+                found.append((start, KINDS[kind], end))
     return found
 
 

@@ -239,6 +239,17 @@ def test_respelled_addresses_are_found_in_any_case():
         assert [(text[a:b], kind) for a, kind, b in personal.added_spans(field, text, [], [])] == [(address, "email")]
 
 
+def test_long_lists_of_respelled_addresses_are_read_as_one():
+    """A made-up list of contacts, far longer than what is scored at once."""
+    field = personal.train(personal.examples_from(made_up_personal_data()[:80]))
+    text = "; ".join(f"name{k} (at) host{k % 7} dot example dot org" for k in range(150))
+    tokens = [m.span() for m in personal.WORD.finditer(text)]
+    whole = personal.best_path(field, *personal.candidates(text, tokens))
+    assert len(tokens) > 4 * 400 and len(whole) >= 150 and any(i < cut < j for i, j, _ in whole for cut in range(400, len(tokens), 400))
+    want = [(tokens[i][0], personal.KINDS[kind], tokens[j - 1][1]) for i, j, kind in whole]
+    assert personal.added_spans(field, text, personal_rules.digit_groups(text), []) == want
+
+
 def test_segment_probabilities_equal_enumeration():
     rng = np.random.default_rng(3)
     field = personal.Field(rng.normal(size=(5, personal.FEATURES)), rng.normal(size=(5, 5)))
