@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solstice.llm import byte_bpe, digest_index, language, leaks, near_copies, personal, perspectives, quality, repeated_passages, token_lengths
+from solstice.llm import (byte_bpe, digest_index, importance, language, leaks, near_copies, personal, perspectives, quality, repeated_passages,
+                          sentence_pieces, spelling, token_lengths)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -82,3 +83,20 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which of the documents with equal text stays."""
     return digest_index.deduplicate_once(table(spark, root, "documents"))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every frequent word of the documents with its usual spelling. One occurrence in 97 loses a letter first, as a
+    typing error would, so that there are variants to find."""
+    return spelling.group_variants(spelling.count_words(table(spark, root, "documents"), typo_every=97))
+
+
+def piece_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded to SentencePiece tokens and decoded again, as digests."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentence_pieces.encode(table(spark, root, "documents"), model).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def target_sample(spark: SparkSession, root: str) -> DataFrame:
+    """The five hundredths of the documents that look most like the benchmark's texts, drawn with noise."""
+    return importance.resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
