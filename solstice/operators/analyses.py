@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from solstice import config
 from solstice.functions import solar
 from solstice.operators import power
-from solstice.operators.features import local_calendar
+from solstice.operators.features import KEYS, hour_means, local_calendar
 from solstice.sources.tables import bounded_broadcast
 
 PHYSICS_MW = config.DRIFT_PHYSICS_MW
@@ -88,13 +88,18 @@ def cloud_error_buckets(midday: DataFrame) -> DataFrame:
 
 
 def modelled_monthly_energy(estimates: DataFrame) -> DataFrame:
-    """Per plant and UTC month: modelled MWh from the shortest-lead estimate of each plant-hour."""
-    hourly = estimates.groupBy("region_id", "plant_id", "valid_time").agg(
+    """Per plant and UTC month: modelled MWh from the shortest-lead known estimate of each plant-hour.
+
+    Each hour of the day counts with its mean over the days that have an estimate, so that a missing hour does
+    not pass for an hour without output. ``hours`` says how many estimates there are."""
+    hourly = estimates.filter(F.col("ac_mw").isNotNull()).groupBy("region_id", "plant_id", "valid_time").agg(
         F.min_by("ac_mw", "lead_hours").alias("ac_mw")
     )
-    return hourly.groupBy("region_id", "plant_id", F.date_trunc("month", "valid_time").alias("month")).agg(
-        F.sum("ac_mw").alias("modelled_mwh"), F.count("*").alias("hours")
-    )
+    by_hour = hourly.groupBy("region_id", "plant_id", F.date_trunc("month", "valid_time").alias("month"),
+                             F.hour("valid_time").alias("hour")).agg(F.avg("ac_mw").alias("mean_mw"), F.count("*").alias("hours"))
+    days = F.dayofmonth(F.last_day("month"))
+    return by_hour.groupBy("region_id", "plant_id", "month").agg(
+        (F.sum("mean_mw") * F.first(days)).alias("modelled_mwh"), F.sum("hours").alias("hours"))
 
 
 def vintage_residual(estimates: DataFrame, monthly: DataFrame, plants: DataFrame) -> DataFrame:
@@ -113,6 +118,85 @@ def vintage_residual(estimates: DataFrame, monthly: DataFrame, plants: DataFrame
     )
 
 
+def month_start(ts: str) -> Column:
+    """First instant of the UTC month of ``ts``."""
+    return F.date_trunc("month", F.col(ts))
+
+
+def monthly_energy_balance(labels: DataFrame, curtailment: DataFrame, generation: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Each region's monthly grid energy and curtailment beside the metered generation of its fleet's plants.
+
+    ``labels`` are hourly means (a mean megawatt over an hour is a megawatt-hour), ``generation`` monthly values
+    per plant. ``hours`` and ``capacity_share`` tell how much of the month and of the fleet each side covers;
+    nothing is filled in for the rest, and a side without any value is null.
+    """
+    grid = labels.filter(F.col("solar_mw").isNotNull()).groupBy("region_id", month_start("valid_time").alias("month")).agg(
+        F.count(F.lit(1)).alias("hours"), F.sum("solar_mw").alias("grid_mwh"))
+    cut = curtailment.groupBy("region_id", month_start("utc_time").alias("month")).agg(F.sum("curtailed_mw").alias("curtailed_mwh"))
+    whole = fleet.groupBy("region_id").agg(F.sum("capacity_mw_ac").alias("_fleet_mw"))
+    own = bounded_broadcast(fleet.select("plant_id", "region_id", "capacity_mw_ac"))
+    metered = generation.join(own, "plant_id").groupBy("region_id", "month").agg(
+        F.count(F.lit(1)).alias("plants"), F.sum("net_generation_mwh").alias("metered_mwh"), F.sum("capacity_mw_ac").alias("_mw"))
+    both = grid.join(metered, ["region_id", "month"], "full").join(cut, ["region_id", "month"], "left")
+    share = F.when(F.col("_fleet_mw") > 0, F.coalesce("_mw", F.lit(0.0)) / F.col("_fleet_mw"))
+    return both.join(bounded_broadcast(whole), "region_id", "left").select(
+        "region_id", "month", F.coalesce("hours", F.lit(0)).cast("bigint").alias("hours"), "grid_mwh",
+        F.coalesce("curtailed_mwh", F.lit(0.0)).alias("curtailed_mwh"),
+        F.coalesce("plants", F.lit(0)).cast("bigint").alias("plants"), "metered_mwh", share.alias("capacity_share"))
+
+
+# Hours (UTC) at which the weather model issues a run.
+ISSUE_HOURS = (0, 6, 12, 18)
+
+
+def lead_error_growth(hours: DataFrame, labels: DataFrame, regions: DataFrame, issue_hours: tuple[int, ...] = ISSUE_HOURS,
+                      bucket_hours: int = config.LEAD_BUCKET_HOURS) -> DataFrame:
+    """Physics error by lead at the same time of day, from hours that runs of every issue time forecast.
+
+    ``hours`` are the fleet's ``measured_hours``. Runs of one issue time reach an hour of the day only at certain
+    leads, so they cannot tell the effect of the lead from that of the sun.
+    """
+    lab = labels.filter(F.col("solar_mw").isNotNull()).select("region_id", "valid_time", "solar_mw")
+    rows = hours.select("region_id", "run_time", "valid_time", "ac_mw").join(lab, ["region_id", "valid_time"])
+    issued = rows.filter(F.hour("run_time").isin(*issue_hours)).groupBy("region_id", "valid_time").agg(
+        F.countDistinct(F.hour("run_time")).alias("_issues")).filter(F.col("_issues") == len(issue_hours))
+    local = local_calendar(rows.join(issued.drop("_issues"), ["region_id", "valid_time"], "left_semi"), regions)
+    lead = (F.unix_seconds("valid_time") - F.unix_seconds("run_time")) / 3600
+    error = F.col("ac_mw") - F.col("solar_mw")
+    return local.groupBy("region_id", "local_hour", F.ceil(lead / bucket_hours).cast("int").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("solar_mw").alias("mean_label_mw"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias"))
+
+
+def registry_refresh_backtest(weather: DataFrame, stored: DataFrame, new: DataFrame, labels: DataFrame,
+                              bright_mw: float = config.BRIGHT_CEILING_MW) -> DataFrame:
+    """The fleet's past output modelled with the stored and with a newly built registry, month by month.
+
+    ``weather`` is current weather without regions; the registries hold fleet plants. Only plants with weather
+    count, and only hours in which every such plant of either registry has irradiance, temperature and wind at
+    both ends, so that the two are compared on the same hours.
+    """
+    covered = weather.select("plant_id").distinct()
+    registries = {"stored": stored.join(covered, "plant_id", "left_semi"), "new": new.join(covered, "plant_id", "left_semi")}
+    either = registries["stored"].select("region_id", "plant_id").union(registries["new"].select("region_id", "plant_id")).distinct()
+    known = F.lit(True)
+    for measure in power.FORECAST_INPUTS:
+        known = known & F.col(measure).isNotNull()
+    sums = weather.filter(known).join(bounded_broadcast(either), "plant_id").groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_known"))
+    expected = either.groupBy("region_id").agg(F.count(F.lit(1)).alias("_expected"))
+    full = sums.join(bounded_broadcast(expected), "region_id").filter("_known = _expected").select(*KEYS)
+    for name, plants in registries.items():
+        rows = weather.join(bounded_broadcast(plants.select("plant_id", "region_id")), "plant_id")
+        total = power.plant_estimate(rows, plants).groupBy(*KEYS).agg(F.sum("ac_mw").alias(f"{name}_mw"), F.sum("clear_mw").alias(f"{name}_clear_mw"))
+        full = full.join(total, KEYS, "left").fillna(0.0, subset=[f"{name}_mw", f"{name}_clear_mw"])
+    hours = hour_means(full, ["stored_mw", "new_mw", "stored_clear_mw"])
+    lab = labels.filter(F.col("solar_mw").isNotNull()).select("region_id", "valid_time", "solar_mw")
+    bright = F.col("stored_clear_mw") > bright_mw
+    errors = {name: F.when(bright, F.col(f"{name}_mw") - F.col("solar_mw")) for name in registries}
+    return hours.join(lab, ["region_id", "valid_time"]).groupBy("region_id", month_start("valid_time").alias("month")).agg(
+        F.count(F.lit(1)).alias("hours"), F.sum("solar_mw").alias("metered_mwh"),
+        *[F.avg(F.abs(e)).alias(f"{name}_mae") for name, e in errors.items()], *[F.avg(e).alias(f"{name}_bias") for name, e in errors.items()])
+
+
 def clear_sky_scale_fit(weather: DataFrame, plants: DataFrame, max_tcdc: float = CLEAR_TCDC,
                         min_clear_ghi: float = 50.0,
                         turbidity: float = solar.DEFAULT_LINKE_TURBIDITY) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solstice import config
+from solstice.operators import baselines
 from solstice.operators.features import local_calendar
 
 
@@ -181,3 +182,28 @@ def extreme_day_curves(graded: DataFrame, ranking: DataFrame, regions: DataFrame
     return day_rows.join(run, ["region_id", "kind", "local_date", "run_time"]).select(
         "region_id", "kind", "local_date", "day_mae", "run_time", "valid_time", "lead_hours", "p50_mw", "solar_mw"
     )
+
+
+def zone_skill(hours: DataFrame, meters: DataFrame, regions: DataFrame) -> DataFrame:
+    """The physics estimate of each zone graded against the zone's own meter and clear-sky persistence.
+
+    ``hours`` are ``measured_hours`` by zone (materialise them: they are read several times), ``meters`` hourly
+    energy per zone. A zone is graded like a region of its own: its reference days come from its own ceiling and
+    meter. ``skill`` compares both on the hours that have a persistence forecast. Errors are taken where the
+    zone's ceiling is positive.
+    """
+    place = F.concat_ws("/", "region_id", "zone")
+    labels = meters.filter(F.col("energy_mwh").isNotNull()).select(place.alias("region_id"), "valid_time", F.col("energy_mwh").alias("solar_mw"))
+    rows = hours.select("region_id", "zone", "run_time", "valid_time", "ac_mw", F.col("clear_mw").alias("fleet_clear_mw")).withColumns(
+        {"_region": F.col("region_id"), "region_id": place})
+    zones = hours.select("region_id", "zone").distinct().join(regions.select("region_id", "timezone"), "region_id").select(place.alias("region_id"), "timezone")
+    history = baselines.label_history(rows, labels, zones)
+    refs = baselines.reference_day(rows.select("region_id", "run_time").distinct(), baselines.daily_ratio(history))
+    matched = baselines.baseline_clear_sky(rows, refs).join(labels, ["region_id", "valid_time"])
+    up = F.col("fleet_clear_mw") > 0
+    error = F.when(up, F.col("ac_mw") - F.col("solar_mw"))
+    persistence = F.when(up, F.abs(F.col("baseline_clear_sky_mw") - F.col("solar_mw")))
+    both = F.avg(F.when(persistence.isNotNull(), F.abs(error)))
+    return matched.groupBy(F.col("_region").alias("region_id"), "zone").agg(
+        F.count(F.lit(1)).alias("hours"), F.sum("solar_mw").alias("metered_mwh"), F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(error).alias("bias"), (1 - F.try_divide(both, F.avg(persistence))).alias("skill"))

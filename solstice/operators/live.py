@@ -181,13 +181,9 @@ def run_catalogue(forecasts: DataFrame, scores: DataFrame, now: str,
     )
 
 
-def plant_hour_means(weather: DataFrame, fleet: DataFrame, plants: DataFrame) -> DataFrame:
+def plant_hour_means(estimates: DataFrame) -> DataFrame:
     """Per fleet plant: hour-mean AC and clear-sky megawatts (zenith averaged too) and clearness."""
-    est = power.plant_estimate(features.fleet_weather(weather, fleet).drop("zone", "capacity_mw_ac"), plants)
-    aligned = features.hour_means(
-        est.select("region_id", "run_time", "valid_time", "lead_hours", "plant_id", "zenith", "ac_mw", "clear_mw"),
-        ["zenith", "ac_mw", "clear_mw"], within=["region_id", "plant_id"],
-    )
+    aligned = features.hour_means(estimates, ["zenith", "ac_mw", "clear_mw"], within=["region_id", "plant_id"])
     return power.clearness_index(aligned)
 
 
@@ -204,36 +200,37 @@ def plant_series(aligned: DataFrame) -> DataFrame:
     )
 
 
-def level_totals(aligned: DataFrame, fleet: DataFrame) -> DataFrame:
+def level_totals(estimates: DataFrame, fleet: DataFrame) -> DataFrame:
     """Hour-mean megawatts summed to region, zone and county; rounded after summing.
 
-    One grouping-sets aggregation gives all three levels. Counties use the lookup spelling (trimmed,
-    lower case). Only the region total is ``validated``: zones and counties are estimates. ``plants``
-    counts the plants with an estimate; where that is fewer than ``plants_expected`` the megawatts are null.
+    Counties use the lookup spelling (trimmed, lower case). Only the region total is ``validated``: zones and
+    counties are estimates. ``plants`` counts the plants with an estimate; where that is fewer than
+    ``plants_expected`` the megawatts are null.
     """
     places = fleet.select("region_id", "plant_id", "zone", F.lower(F.trim("county")).alias("county"))
-    rows = aligned.join(bounded_broadcast(places.drop("region_id")), "plant_id")
+    rows = estimates.join(bounded_broadcast(places.drop("region_id")), "plant_id")
     keys = ["region_id", "run_time", "valid_time", "lead_hours"]
-    # A county lies in one zone, so plant rows are first summed to counties (combined map-side) and
-    # the three levels are then grouping sets over the much smaller county rows.
-    counties = rows.groupBy(*keys, "zone", "county").agg(
-        F.sum("ac_mw").alias("ac_mw"), F.sum("clear_mw").alias("clear_mw"), F.count("ac_mw").alias("plants"))
+    sums, counts = ["ac_mw", "clear_mw"], ["plants", "clear_plants"]
+    # A county lies in one zone, so plant rows are first summed to counties (combined map-side). Hour means are
+    # linear: they and the three levels, as grouping sets, need the much smaller county rows only.
+    counties = features.hour_means(rows.groupBy(*keys, "zone", "county").agg(
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in sums],
+        F.count("ac_mw").alias("plants"), F.count("clear_mw").alias("clear_plants"),
+    ), sums, within=["region_id", "zone", "county"], counts=counts)
     agg = counties.groupingSets(
         [keys, [*keys, "zone"], [*keys, "county"]], *keys, "zone", "county"
-    ).agg(
-        F.sum("ac_mw").alias("mw"), F.sum("clear_mw").alias("clear_mw"), F.sum("plants").alias("plants"),
-        (F.grouping("zone") * 2 + F.grouping("county")).alias("_g"),
-    )
+    ).agg(*[F.sum(c).alias(c) for c in [*sums, *counts]], (F.grouping("zone") * 2 + F.grouping("county")).alias("_g"))
     level = F.when(F.col("_g") == 3, "region").when(F.col("_g") == 1, "zone").otherwise("county")
     name = F.when(F.col("_g") == 3, F.col("region_id")).when(F.col("_g") == 1, F.col("zone")).otherwise(F.col("county"))
-    named = agg.select(*keys, level.alias("level"), name.alias("name"), "mw", "clear_mw", "plants")
+    named = agg.select(*keys, level.alias("level"), name.alias("name"), *sums, *counts)
     expected = places.select("region_id", F.inline(F.array(
         F.struct(F.lit("region").alias("level"), F.col("region_id").alias("name")),
         F.struct(F.lit("zone").alias("level"), F.col("zone").alias("name")),
         F.struct(F.lit("county").alias("level"), F.col("county").alias("name")),
     ))).groupBy("region_id", "level", "name").agg(F.count(F.lit(1)).alias("plants_expected"))
-    full = F.col("plants") == F.col("plants_expected")
     return named.join(bounded_broadcast(expected), ["region_id", "level", "name"]).select(
-        *keys, "level", "name", F.when(full, mw("mw")).alias("mw"), F.when(full, mw("clear_mw")).alias("clear_mw"),
+        *keys, "level", "name",
+        F.when(F.col("plants") == F.col("plants_expected"), mw("ac_mw")).alias("mw"),
+        F.when(F.col("clear_plants") == F.col("plants_expected"), mw("clear_mw")).alias("clear_mw"),
         (F.col("level") == "region").alias("validated"), "plants", "plants_expected",
     )

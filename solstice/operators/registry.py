@@ -63,6 +63,42 @@ def plant_rollup(kept: DataFrame) -> DataFrame:
     )
 
 
+def fleet_growth(kept: DataFrame) -> DataFrame:
+    """Capacity online per region and month, counted by generator and by whole plant.
+
+    ``kept`` are the rows of ``generator_filter``. A generator starts in its operating month; without a valid one
+    it starts with the earliest generator of its plant, and a plant without any is left out. ``phased_mw`` adds up
+    the generators started so far, ``whole_plant_mw`` all generators of the plants started so far. One row per
+    month in which a generator starts. Months are few, so running totals over them are cheap.
+    """
+    valid = F.col("operating_year").between(1, 9999) & F.col("operating_month").between(1, 12)
+    own = F.when(valid, F.make_timestamp(F.col("operating_year"), F.col("operating_month"), F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
+    by_start = kept.groupBy("region_id", "plant_id", own.alias("start")).agg(F.coalesce(F.sum("ac_mw"), F.lit(0.0)).alias("mw"))
+    plants = by_start.groupBy("region_id", "plant_id").agg(F.min("start").alias("first"), F.sum("mw").alias("plant_mw")).filter("first IS NOT NULL")
+    generators = by_start.join(plants, ["region_id", "plant_id"]).groupBy("region_id", F.coalesce("start", "first").alias("month")).agg(F.sum("mw").alias("mw"))
+    whole = plants.groupBy("region_id", F.col("first").alias("month")).agg(F.sum("plant_mw").alias("plant_mw"), F.count(F.lit(1)).alias("plants"))
+    so_far = Window.partitionBy("region_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return generators.join(whole, ["region_id", "month"], "left").select(
+        "region_id", "month", F.sum("mw").over(so_far).alias("phased_mw"),
+        F.coalesce(F.sum("plant_mw").over(so_far), F.lit(0.0)).alias("whole_plant_mw"),
+        F.coalesce(F.sum("plants").over(so_far), F.lit(0)).cast("bigint").alias("plants"))
+
+
+def refresh_impact(stored: DataFrame, census: DataFrame, weather: DataFrame) -> DataFrame:
+    """What replacing the stored registry by a newer census changes: plants added, removed or kept.
+
+    ``stored`` are the fleet's registry rows, ``census`` those of ``plant_rollup``. ``weather_runs`` counts the
+    runs that hold weather of the plant, so that a plant without any can be backfilled first.
+    """
+    old = stored.select("region_id", "plant_id", F.col("capacity_mw_ac").alias("stored_mw"), F.lit(True).alias("_old"))
+    new = census.select("region_id", "plant_id", F.coalesce("capacity_mw_ac", F.lit(0.0)).alias("census_mw"), F.lit(True).alias("_new"))
+    runs = weather.select("plant_id", "run_time").distinct().groupBy("plant_id").agg(F.count(F.lit(1)).alias("weather_runs"))
+    both = old.join(new, ["region_id", "plant_id"], "full").join(runs, "plant_id", "left")
+    status = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("kept")
+    return both.select("region_id", "plant_id", status.alias("status"), "stored_mw", "census_mw",
+                       F.coalesce("weather_runs", F.lit(0)).cast("bigint").alias("weather_runs"))
+
+
 def mount_type(single: str = "single_axis", dual: str = "dual_axis", fixed: str = "fixed_tilt"):
     """Flag priority: single-axis, dual-axis, fixed, else unknown (null flags are not Y)."""
     def yes(c):
@@ -133,12 +169,16 @@ def zone_lookup(county_zones: DataFrame) -> DataFrame:
     )
 
 
+def own_plants(plants: DataFrame, regions: DataFrame) -> DataFrame:
+    """The registry rows of plants whose balancing authority is their region's."""
+    return plants.join(authorities(regions), "region_id").filter(
+        F.col("balancing_authority") == F.col("region_authority")
+    ).drop("region_authority")
+
+
 def fleet_with_zones(plants: DataFrame, regions: DataFrame, county_zones: DataFrame) -> DataFrame:
     """Plants of their region's own authority with their zone; zone is null when unmapped."""
-    own = plants.join(authorities(regions), "region_id").filter(
-        F.col("balancing_authority") == F.col("region_authority")
-    )
-    return own.withColumn("county_key", county_key()).join(zone_lookup(county_zones), ["region_id", "county_key"], "left")
+    return own_plants(plants, regions).withColumn("county_key", county_key()).join(zone_lookup(county_zones), ["region_id", "county_key"], "left")
 
 
 def fleet_zones(plants: DataFrame, regions: DataFrame, county_zones: DataFrame, strict: bool = True) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from solstice.operators import analyses, power
+from solstice.operators import analyses, power, registry
 from solstice.plans import common
+from solstice.plans.ingest import CURTAILMENT_HOURLY_SQL, MONTHLY_GENERATION_SQL
 from solstice.plans.physics import ZONE_WEATHER_SQL, fleet_cloud
 from solstice.plans.sqlparts import CURRENT_FORECASTS, HOURLY_LABELS, with_
 from solstice.sources import ingest
@@ -91,5 +92,37 @@ FROM b WHERE bucket IS NOT NULL GROUP BY 1, 2
 def vintage_residual(spark: SparkSession, root: str) -> DataFrame:
     """Metered over modelled monthly energy per plant-month, by commissioning year."""
     t = Tables(spark, root)
-    estimates = power.plant_estimate(common.stored_weather(t), t.plants)
+    estimates = power.plant_estimate(common.timed_weather(t), t.plants)
     return analyses.vintage_residual(estimates, ingest.monthly_generation(t.generation_sheet), t.plants)
+
+
+def monthly_energy_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly grid energy and curtailment of each region beside the metered generation of its fleet's plants."""
+    t = Tables(spark, root)
+    return analyses.monthly_energy_balance(
+        common.labels(t), ingest.curtailment_hourly(t.curtailment_reports), ingest.monthly_generation(t.generation_sheet),
+        registry.own_plants(t.plants, t.regions))
+
+
+MONTHLY_ENERGY_BALANCE_SQL = with_(HOURLY_LABELS) + """,
+own AS (
+  SELECT p.region_id, p.plant_id, p.capacity_mw_ac AS mw FROM plants p
+  JOIN regions r ON r.region_id = p.region_id AND r.balancing_authority = p.balancing_authority
+), g AS (
+  SELECT region_id, timezone('UTC', date_trunc('month', timezone('UTC', valid_time))) AS month, count(*) AS hours, sum(solar_mw) AS grid_mwh
+  FROM labels WHERE solar_mw IS NOT NULL GROUP BY 1, 2
+), c AS (
+  SELECT region_id, timezone('UTC', date_trunc('month', timezone('UTC', utc_time))) AS month, sum(curtailed_mw) AS mwh
+  FROM (""" + CURTAILMENT_HOURLY_SQL + """) GROUP BY 1, 2
+), m AS (
+  SELECT o.region_id, n.month, count(*) AS plants, sum(n.net_generation_mwh) AS mwh, sum(o.mw) AS mw
+  FROM (""" + MONTHLY_GENERATION_SQL + """) n JOIN own o ON o.plant_id = n.plant_id GROUP BY 1, 2
+)
+SELECT k.region_id, k.month, coalesce(g.hours, 0) AS hours, g.grid_mwh, coalesce(c.mwh, 0) AS curtailed_mwh,
+       coalesce(m.plants, 0) AS plants, m.mwh AS metered_mwh, coalesce(m.mw, 0) / f.mw AS capacity_share
+FROM (SELECT region_id, month FROM g UNION SELECT region_id, month FROM m) k
+LEFT JOIN g ON g.region_id = k.region_id AND g.month = k.month
+LEFT JOIN c ON c.region_id = k.region_id AND c.month = k.month
+LEFT JOIN m ON m.region_id = k.region_id AND m.month = k.month
+LEFT JOIN (SELECT region_id, sum(mw) AS mw FROM own GROUP BY 1) f ON f.region_id = k.region_id
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from solstice.operators import baselines, splits
+from solstice.operators import baselines, features, splits
 from solstice.plans import common
 from solstice.plans.sqlparts import BASELINES, CURRENT_FORECASTS, HOURLY_LABELS, with_
 from solstice.sources.tables import Tables
@@ -137,9 +137,8 @@ SELECT region_id, run_time, valid_time, period FROM tagged WHERE period IS NOT N
 def audit_split(spark: SparkSession, root: str) -> DataFrame:
     """Size, span and overlap per period, ordering, and test labels above the training maximum."""
     t = Tables(spark, root)
-    rows = splits.time_split(common.forecasts(t), t.regions)
-    graded = common.graded(t).select("region_id", "run_time", "valid_time", "solar_mw")
-    return splits.audit_split(rows, graded)
+    rows = features.label_join(splits.time_split(common.forecasts(t), t.regions), common.labels(t))
+    return splits.audit_split(rows, common.graded(t))
 
 
 AUDIT_SPLIT_SQL = with_(CURRENT_FORECASTS, HOURLY_LABELS, BASELINES) + """,
@@ -152,12 +151,13 @@ sp AS (
                 WHEN valid_time < TIMESTAMPTZ '2025-07-01 00:00:00+00' THEN 'validate' ELSE 'test' END AS vperiod
     FROM cf) WHERE period = vperiod
 ), j AS (
-  SELECT s.*, g.solar_mw, g.region_id IS NOT NULL AS is_graded
+  SELECT s.*, l.solar_mw, g.region_id IS NOT NULL AS is_graded
   FROM sp s LEFT JOIN graded g ON g.region_id = s.region_id AND g.run_time = s.run_time AND g.valid_time = s.valid_time
+  LEFT JOIN labels l ON l.region_id = s.region_id AND l.valid_time = s.valid_time
 ), per AS (
   SELECT region_id, period, CASE period WHEN 'train' THEN 0 WHEN 'validate' THEN 1 ELSE 2 END AS ord,
          count(*) AS rows, count(*) FILTER (WHERE is_graded) AS graded, min(valid_time) AS first, max(valid_time) AS last,
-         max(solar_mw) FILTER (WHERE is_graded) AS label_max
+         max(solar_mw) AS label_max
   FROM j GROUP BY 1, 2
 ), hours AS (SELECT DISTINCT region_id, period, valid_time FROM sp),
 shared AS (
@@ -167,7 +167,7 @@ shared AS (
 ), above AS (
   SELECT j.region_id, count(*) FILTER (WHERE j.solar_mw > t.label_max) AS n
   FROM j JOIN per t ON t.region_id = j.region_id AND t.period = 'train'
-  WHERE j.period = 'test' AND j.is_graded GROUP BY 1
+  WHERE j.period = 'test' GROUP BY 1
 )
 SELECT p.region_id, p.period, p.rows, p.graded, p.first, p.last, coalesce(s.shared, 0) AS shared,
        CASE WHEN p.period = 'train' THEN NULL ELSE p.first > q.last END AS after_previous,

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from solstice.operators import baselines, evaluation, features, live, registry
 from solstice.session import ensure_checkpoint_dir
-from solstice.sources import ingest
-from solstice.sources.tables import Tables, current_forecasts, current_readings, current_weather, plant_regions
+from solstice.sources import estimates, ingest
+from solstice.sources.tables import (
+    Tables, current_forecasts, current_readings, current_weather, plant_regions,
+)
 
 
 def fleet(t: Tables, strict: bool = True) -> DataFrame:
@@ -20,18 +22,23 @@ def weather(t: Tables) -> DataFrame:
     return current_weather(t.weather, t.plants)
 
 
-def stored_weather(t: Tables) -> DataFrame:
-    """Current weather as the run store keeps it: valid rows only (lead 1..48, valid time equal to
-    run time plus lead, all six measures present). Estimates of single plants read this."""
-    cw = weather(t)
-    return cw.filter(ingest.weather_validity(cw).isNull())
+def timed_weather(t: Tables) -> DataFrame:
+    """Current weather with a valid lead and time; measures may be null, so that a plant without one is known
+    to be missing from sums over plants."""
+    return timed(weather(t))
 
 
-def timed_weather(t: Tables) -> DataFrame:
-    """Current weather with a valid lead and time; measures may be null. Sums over plants read this, so
-    that a plant without a measure is known to be missing from them."""
-    cw = weather(t)
-    return cw.filter(ingest.weather_validity(cw, measures=()).isNull())
+def timed(rows: DataFrame) -> DataFrame:
+    """Rows with a lead of 1 to 48 hours whose valid time is that long after the run."""
+    return rows.filter(ingest.weather_validity(rows, measures=()).isNull())
+
+
+def plant_estimates(t: Tables, fleet_plants: DataFrame, store: str | None = None) -> DataFrame:
+    """Estimates of fleet plants at every forecast instant: from the estimate store at ``store``, which is
+    brought up to date first, or else computed anew."""
+    if store:
+        return timed(estimates.refresh(t.weather, fleet_plants, t.plants, store).table)
+    return features.fleet_estimates(timed_weather(t), fleet_plants, t.plants)
 
 
 def presence(t: Tables) -> DataFrame:

@@ -227,3 +227,48 @@ SELECT plant_id, plant_name, latitude, longitude, capacity_mw_ac, dc_capacity_mw
        county, balancing_authority, operating_date
 FROM plants
 """
+
+
+def fleet_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Capacity online per region over time, by each generator's own start and by whole plants."""
+    t = Tables(spark, root)
+    return registry.fleet_growth(registry.generator_filter(t.generators, t.regions))
+
+
+FLEET_GROWTH_SQL = """
+WITH g AS (
+  SELECT region_id, plant_id, coalesce(ac_mw, 0) AS mw,
+         CASE WHEN operating_year BETWEEN 1 AND 9999 AND operating_month BETWEEN 1 AND 12
+              THEN timezone('UTC', make_timestamp(operating_year, operating_month, 1, 0, 0, 0)) END AS own
+  FROM (""" + GENERATOR_FILTER_SQL + """)
+), s AS (
+  SELECT *, min(own) OVER (PARTITION BY region_id, plant_id) AS first FROM g
+), started AS (SELECT *, coalesce(own, first) AS start FROM s WHERE first IS NOT NULL)
+SELECT m.region_id, m.month,
+       (SELECT sum(mw) FROM started x WHERE x.region_id = m.region_id AND x.start <= m.month) AS phased_mw,
+       (SELECT sum(mw) FROM started x WHERE x.region_id = m.region_id AND x.first <= m.month) AS whole_plant_mw,
+       (SELECT count(DISTINCT plant_id) FROM started x WHERE x.region_id = m.region_id AND x.first <= m.month) AS plants
+FROM (SELECT DISTINCT region_id, start AS month FROM started) m
+"""
+
+
+def registry_refresh_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Before a newer census replaces the registry: plants that join, leave or stay, and their stored weather."""
+    t = Tables(spark, root)
+    census = registry.plant_rollup(registry.generator_filter(t.generators, t.regions))
+    return registry.refresh_impact(registry.own_plants(t.plants, t.regions), census, t.weather)
+
+
+REGISTRY_REFRESH_IMPACT_SQL = """
+WITH stored AS (
+  SELECT p.region_id, p.plant_id, p.capacity_mw_ac AS mw FROM plants p
+  JOIN regions r ON r.region_id = p.region_id AND r.balancing_authority = p.balancing_authority
+), census AS (
+  SELECT region_id, plant_id, coalesce(sum(ac_mw), 0) AS mw FROM (""" + GENERATOR_FILTER_SQL + """) GROUP BY 1, 2
+)
+SELECT coalesce(s.region_id, c.region_id) AS region_id, coalesce(s.plant_id, c.plant_id) AS plant_id,
+       CASE WHEN s.plant_id IS NULL THEN 'added' WHEN c.plant_id IS NULL THEN 'removed' ELSE 'kept' END AS status,
+       s.mw AS stored_mw, c.mw AS census_mw, coalesce(w.n, 0) AS weather_runs
+FROM stored s FULL JOIN census c ON c.region_id = s.region_id AND c.plant_id = s.plant_id
+LEFT JOIN (SELECT plant_id, count(DISTINCT run_time) AS n FROM weather GROUP BY 1) w ON w.plant_id = coalesce(s.plant_id, c.plant_id)
+"""

@@ -182,7 +182,7 @@ def current_slots(grid_readings: DataFrame) -> DataFrame:
 def actuals_ingest(grid_readings: DataFrame, store: str):
     """Upsert readings into the actuals store (latest publication wins); returns the upsert result."""
     batch = grid_readings.select("region_id", F.col("interval_start").alias("utc_time"), "solar_mw", "published_at")
-    return upsert(batch, store, ["region_id", "utc_time"], "published_at", ["solar_mw"])
+    return upsert(batch, store, ["region_id", "utc_time"], "published_at", ["solar_mw"], day_of="utc_time")
 
 
 def pending_days(regions: DataFrame, readings: DataFrame, start: str | None = None, end: str | None = None,
@@ -284,7 +284,7 @@ def monthly_generation(sheet: DataFrame, fuel: str = "SUN") -> DataFrame:
 
 def forecast_store_upsert(issued: DataFrame, store: str):
     """Upsert issued forecasts into the forecast store: the latest issue of each hour wins."""
-    return upsert(issued, store, ["region_id", "run_time", "valid_time"], "issued_at", FORECAST_VALUES)
+    return upsert(issued, store, ["region_id", "run_time", "valid_time"], "issued_at", FORECAST_VALUES, day_of="run_time")
 
 
 # ---------------------------------------------------------------- raw grid fields

@@ -18,6 +18,7 @@ from solstice.config import MEASURES
 TABLES = [
     "regions", "county_zones", "plants", "weather", "grid_readings", "curtailment_reports",
     "generators", "pv_schedule", "generation_sheet", "issued_forecasts", "run_log",
+    "plant_turbidity", "zone_meters", "grid_cells", "grid_fields",
 ]
 
 # Largest dimension we ship to every task. A fleet registry is a few megabytes; anything whose
@@ -132,3 +133,10 @@ def current_weather_rows(weather: DataFrame) -> DataFrame:
     )
     cur = latest_per_key(clean, ["run_time", "valid_time", "plant_id"], "landed_at", ["lead_hours", *MEASURES])
     return cur.select("run_time", "valid_time", "lead_hours", "plant_id", *MEASURES)
+
+
+def current_zone_meters(zone_meters: DataFrame) -> DataFrame:
+    """Current metered energy: latest publication per (region_id, zone, hour), NaN as null."""
+    rows = zone_meters.withColumn("energy_mwh", null_nan("energy_mwh"))
+    cur = latest_per_key(rows, ["region_id", "zone", "interval_start"], "published_at", ["energy_mwh"])
+    return cur.select("region_id", "zone", F.col("interval_start").alias("valid_time"), "energy_mwh")

@@ -12,6 +12,7 @@ import pandas as pd
 TABLES = [
     "regions", "county_zones", "plants", "weather", "grid_readings", "curtailment_reports",
     "generators", "pv_schedule", "generation_sheet", "issued_forecasts", "run_log",
+    "plant_turbidity", "zone_meters", "grid_cells", "grid_fields",
 ]
 
 

@@ -109,18 +109,19 @@ def test_a_plant_without_a_measure_makes_totals_null_and_costs_no_row(spark, sma
     fleet = common.fleet(t)
     run = t.weather.agg(F.min("run_time")).first()[0]
     measures = ["dswrf", "dni", "dhi", "tcdc", "t2m", "w10m"]
+    noon = 14  # a lead at which the sun is up there
     weather = common.materialised(common.timed_weather(t).filter(F.col("run_time") == run).fillna(1.0, subset=measures))
     plant = weather.join(fleet, ["plant_id", "region_id"], "left_semi").agg(F.min("plant_id")).first()[0]
-    hole = weather.withColumn("dni", F.when((F.col("plant_id") != plant) | (F.col("lead_hours") != 20), F.col("dni")))
+    hole = weather.withColumn("dni", F.when((F.col("plant_id") != plant) | (F.col("lead_hours") != noon), F.col("dni")))
     unused = weather.withColumn("tcdc", F.lit(None).cast("double"))
 
     def fleet_rows(w):
-        rows = features.zone_power(w, fleet, t.plants).filter("zone = 'fleet'").collect()
+        rows = features.zone_power(features.fleet_estimates(w, fleet, t.plants), fleet).filter("zone = 'fleet'").collect()
         return {(r["region_id"], r["lead_hours"]): (r["ac_mw"], r["plants"], r["plants_expected"]) for r in rows}
 
     before, after = fleet_rows(weather), fleet_rows(hole)
     region = fleet.filter(F.col("plant_id") == plant).first()["region_id"]
-    assert before.keys() == after.keys() and before[region, 20][0] is not None
-    assert after[region, 20] == (None, before[region, 20][1] - 1, before[region, 20][2])
-    assert {k: v[1:] for k, v in before.items() if k != (region, 20)} == {k: v[1:] for k, v in after.items() if k != (region, 20)}
+    assert before.keys() == after.keys() and before[region, noon][0] is not None
+    assert after[region, noon] == (None, before[region, noon][1] - 1, before[region, noon][2])
+    assert {k: v[1:] for k, v in before.items() if k != (region, noon)} == {k: v[1:] for k, v in after.items() if k != (region, noon)}
     assert {k: v[1:] for k, v in fleet_rows(unused).items()} == {k: v[1:] for k, v in before.items()}

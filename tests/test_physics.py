@@ -106,12 +106,21 @@ def test_unknown_mount_type_fails(spark):
         estimate(spark, [plant(1, tracking="carousel")], day_weather([1])).agg(F.sum("ac_mw")).collect()
 
 
-def test_null_and_nan_weather_give_zero_power_not_errors(spark):
-    rows = day_weather([1])
-    rows[12] = rows[12][:5] + (None, float("nan"), None) + rows[12][8:]
-    est = estimate(spark, [plant(1)], rows)
-    r = est.filter(F.col("lead_hours") == 13).first()
-    assert r["poa"] >= 0.0 and r["ac_mw"] is not None
+def test_missing_weather_leaves_power_unknown_by_day_only(spark):
+    rows = [(*r[:5], None, None, None, *r[8:]) for r in day_weather([1])]  # no irradiance at all
+    rows += [(*r[:9], None, None) for r in day_weather([2])]  # no temperature and no wind
+    rows += [(*r[:5], None, None, None, None, None, None) for r in day_weather([3])]
+    est = estimate(spark, [plant(1), plant(2), plant(3, built=dt.datetime(2030, 1, 1))], rows)
+    got = {(r["plant_id"], r["lead_hours"]): (r["ac_mw"], r["clear_mw"]) for r in est.filter("lead_hours IN (13, 28)").collect()}
+    assert got[1, 13][0] is None and got[1, 13][1] > 50  # the clear sky brings its own irradiance
+    assert got[2, 13] == (None, None)
+    assert got[1, 28] == got[2, 28] == (0.0, 0.0)  # 10:00 UTC is night there
+    assert got[3, 13] == got[3, 28] == (0.0, 0.0)  # not built yet
+
+
+def test_a_plant_without_a_start_date_makes_nothing(spark):
+    est = estimate(spark, [plant(1, built=None)], day_weather([1]))
+    assert est.agg(F.max("ac_mw"), F.max("clear_mw")).first() == (0.0, 0.0)
 
 
 def test_clearness_is_null_at_low_sun(spark):
