@@ -25,8 +25,8 @@ from solstice.llm.texts import blocks, id_and_text
 
 # The split pattern that belongs to the public rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Distinct pieces a worker remembers (some 200 bytes each) before it starts anew.
-REMEMBERED_PIECES = 400_000
+# Distinct pieces a task remembers, the first ones it meets, and the length up to which it does: some 30 MB.
+REMEMBERED_PIECES, REMEMBERED_LENGTH = 200_000, 40
 
 
 def byte_characters() -> list[str]:
@@ -59,39 +59,42 @@ class ByteBpe:
         merges = [(self.show(t[:i]), self.show(t[i:])) for t in tokens for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         self.model = Tokenizer(models.BPE(vocab={s: i for i, s in enumerate(shown)}, merges=merges, ignore_merges=True))
         self.sizes = np.array([len(t) for t in tokens], np.int64)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.decimal = [str(i) for i in range(len(tokens))]
+        self.known: dict[str, bytes] = {}
 
     def show(self, data: bytes) -> str:
         return data.decode("latin-1").translate(self.characters)
 
-    def piece_ids(self, texts: list[str]) -> Iterator[Iterator[tuple[int, ...]]]:
-        """For each text, the token ids of its pieces; pieces new to this worker are encoded together."""
+    def encode_many(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Token ids of each text. Pieces new to this task are encoded together."""
         cut = [self.split.findall(t) for t in texts]
         new = [p for p in set(chain.from_iterable(cut)) if p not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self.known = {p: self.known[p] for p in set(chain.from_iterable(cut)) if p in self.known}
-        shown = [self.show(p.encode()) for p in new]
-        for piece, found in zip(new, self.model.encode_batch_fast(shown, add_special_tokens=False), strict=True):
-            self.known[piece] = tuple(found.ids)
+        found = self.model.encode_batch_fast([self.show(p.encode()) for p in new], add_special_tokens=False)
+        learnt = {piece: np.array(e.ids, np.int32).tobytes() for piece, e in zip(new, found, strict=True)}
+        room = max(0, REMEMBERED_PIECES - len(self.known))
+        self.known |= learnt
         for pieces in cut:
-            yield map(self.known.__getitem__, pieces)
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32)
+        for i, piece in enumerate(new):
+            if i >= room or len(piece) > REMEMBERED_LENGTH:
+                del self.known[piece]
 
-    def encode_many(self, texts: list[str]) -> Iterator[list[int]]:
-        return (list(chain.from_iterable(ids)) for ids in self.piece_ids(texts))
+    def forget(self) -> None:
+        """Free the memory of remembered pieces: the worker outlives its task, and other stages need it."""
+        self.known = {}
 
     def encode(self, text: str) -> list[int]:
-        return next(self.encode_many([text]))
+        return next(self.encode_many([text])).tolist()
 
-    def offsets(self, text: str, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """First and last character (exclusive) of each token in ``text``.
+    def offsets(self, data: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last character (exclusive) of each token in a text, given as its UTF-8 bytes.
 
         A token that holds only some bytes of a character covers that whole character, so tokens of a
         split character overlap in it.
         """
-        data = np.frombuffer(text.encode(), np.uint8)
-        character = np.cumsum((data & 0xC0) != 0x80) - 1
-        ends = np.cumsum(self.sizes[ids]) if ids else np.zeros(0, np.int64)
-        return character[ends - self.sizes[ids]] if ids else ends, character[ends - 1] + 1 if ids else ends
+        character = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
+        ends = np.cumsum(self.sizes[ids])
+        return character[ends - self.sizes[ids]] - 1, character[ends - 1]
 
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -101,7 +104,7 @@ class ByteBpe:
         return self.decode_bytes(ids).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def coder(tokens: tuple[bytes, ...], pattern: str) -> ByteBpe:
     return ByteBpe(tokens, pattern)
 
@@ -112,35 +115,44 @@ def read_ranks(path: str) -> tuple[bytes, ...]:
         return parse_ranks(lines)
 
 
-def _lists(rows: list) -> pa.Array:
-    values = np.concatenate([np.zeros(0, np.int32), *(np.asarray(r, np.int32) for r in rows)])
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    values = np.concatenate([np.zeros(0, np.int32), *rows]).astype(np.int32, copy=False)
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]).astype(np.int32)), pa.array(values))
 
 
-def encode(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, offsets: bool = True) -> DataFrame:
-    """doc_id and token_ids of every text, and with ``offsets`` each token's characters: token_starts and
-    token_ends (exclusive).
+def encode(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
+    """doc_id, token_ids and the characters of each token, token_starts and token_ends (exclusive), of every text.
 
-    Null and empty texts have no tokens; one row per input row, repeated or without id alike. Every
-    text's ids are decoded again, and anything but the same text is an error.
+    Every text's ids are decoded again, and anything but the same text is an error. n_tokens and two digests come
+    with them, so that two encoders or two runs can be compared without storing tokens: ids_sha256 of the decimal
+    ids joined by commas and decoded_sha256 of the decoded bytes. Null and empty texts have no tokens; one row per
+    input row, repeated or without id alike.
     """
     tokens = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(tokens.value, pattern)
-        for part, _, _ in blocks(batches):
-            texts = part.column("text").to_pylist()
-            ids = list(bpe.encode_many(texts))
-            if any(bpe.decode_bytes(i) != t.encode() for t, i in zip(texts, ids, strict=True)):
-                raise ValueError("token ids do not decode to their text")
-            columns = {"doc_id": part.column("doc_id"), "token_ids": _lists(ids)}
-            if offsets:
-                at = [bpe.offsets(t, i) for t, i in zip(texts, ids, strict=True)]
-                columns |= {"token_starts": _lists([a for a, _ in at]), "token_ends": _lists([b for _, b in at])}
-            yield pa.RecordBatch.from_pydict(columns)
-
-    schema = "doc_id long, token_ids array<int>" + (", token_starts array<int>, token_ends array<int>" if offsets else "")
-    return id_and_text(docs).mapInArrow(run, schema)
+        for part, data, ends in blocks(batches):
+            ids, begins, stops, of_ids, of_text = [], [], [], [], []
+            for found, a, b in zip(bpe.encode_many(part.column("text").to_pylist()), ends[:-1], ends[1:], strict=True):
+                numbers = found.tolist()
+                decoded = bpe.decode_bytes(numbers)
+                if decoded != data[a:b].tobytes():
+                    raise ValueError("token ids do not decode to their text")
+                begin, stop = bpe.offsets(data[a:b], found)
+                ids.append(found)
+                begins.append(begin)
+                stops.append(stop)
+                of_ids.append(hashlib.sha256(",".join(map(bpe.decimal.__getitem__, numbers)).encode()).hexdigest())
+                of_text.append(hashlib.sha256(decoded).hexdigest())
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": part.column("doc_id"), "token_ids": _lists(ids), "token_starts": _lists(begins), "token_ends": _lists(stops),
+                "n_tokens": pa.array([len(i) for i in ids], pa.int64()), "ids_sha256": pa.array(of_ids, pa.string()),
+                "decoded_sha256": pa.array(of_text, pa.string())})
+        bpe.forget()
+
+    return id_and_text(docs).mapInArrow(run, "doc_id long, token_ids array<int>, token_starts array<int>, token_ends array<int>, "
+                                             "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -156,30 +168,6 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, text string")
 
 
-def round_trip_digests(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
-    """doc_id, n_tokens, ids_sha256 and decoded_sha256: every text encoded, and its ids decoded again.
-
-    The digests stand for the ids (decimal, comma-joined) and the decoded bytes, so that two encoders
-    or two runs can be compared without storing tokens. Null and empty texts have no tokens.
-    """
-    tokens = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = coder(tokens.value, pattern)
-        decimal = [str(i) for i in range(len(bpe.tokens))]
-        for part, _, _ in blocks(batches):
-            counts, ids_digests, text_digests = [], [], []
-            for ids in bpe.encode_many(part.column("text").to_pylist()):
-                counts.append(len(ids))
-                ids_digests.append(hashlib.sha256(",".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
-                text_digests.append(hashlib.sha256(bpe.decode_bytes(ids)).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return id_and_text(docs).mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
-
-
 def encoded_lengths(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
     """doc_id and n_tokens of every text."""
     tokens = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
@@ -187,7 +175,8 @@ def encoded_lengths(docs: DataFrame, ranks_path: str, pattern: str = PATTERN) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(tokens.value, pattern)
         for part, _, _ in blocks(batches):
-            counts = [sum(map(len, ids)) for ids in bpe.piece_ids(part.column("text").to_pylist())]
+            counts = [len(ids) for ids in bpe.encode_many(part.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
+        bpe.forget()
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, n_tokens long")

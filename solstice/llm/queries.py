@@ -67,7 +67,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to tokens and decoded again, as digests."""
-    return byte_bpe.round_trip_digests(table(spark, root, "documents"), vocabulary())
+    return byte_bpe.encode(table(spark, root, "documents"), vocabulary()).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def token_length_report(spark: SparkSession, root: str) -> DataFrame:

@@ -220,11 +220,13 @@ class PieceBpe:
                 held, size = [], 0
         if held:
             learnt |= self.learn(held)
-        for word in new[:max(0, REMEMBERED_WORDS - len(self.known))]:
-            if len(word) <= REMEMBERED_LENGTH:
-                self.known[word] = learnt[word]
+        room = max(0, REMEMBERED_WORDS - len(self.known))
+        self.known |= learnt
         for words in cut:
-            yield np.frombuffer(b"".join([begin, *[self.known.get(w) or learnt[w] for w in words], end]), "<u4")
+            yield np.frombuffer(b"".join([begin, *map(self.known.__getitem__, words), end]), "<u4")
+        for i, word in enumerate(new):
+            if i >= room or len(word) > REMEMBERED_LENGTH:
+                del self.known[word]
 
     def decode(self, ids: np.ndarray) -> str:
         return self.library.decode(ids.tolist())

@@ -15,7 +15,7 @@ from solstice.sources.tables import bounded_broadcast
 
 # Bytes of text handled at once inside a task: small enough to stay in the processor's cache and to
 # bound memory whatever the size of an Arrow batch. A single longer text is handled alone.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 # Largest stored size of a table that is shipped to every task. It takes several times as much in memory,
 # so this is well below what suits plain dimensions.
@@ -50,7 +50,10 @@ def only_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFra
 
 def blocks(batches: Iterator[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of Arrow batches with a column ``text``, each with the UTF-8 bytes of its texts in one
-    array and their offsets in it (one more than rows)."""
+    array and their offsets in it (one more than rows).
+
+    Python workers outlive their tasks, so at the end the memory that Arrow keeps for later is given back.
+    """
     for batch in batches:
         column = pc.fill_null(batch.column("text"), "").cast(pa.large_binary())
         ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset: column.offset + len(column) + 1]
@@ -60,6 +63,7 @@ def blocks(batches: Iterator[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Itera
             stop = max(row + 1, int(np.searchsorted(ends, ends[row] + limit, "right")) - 1)
             yield batch.slice(row, stop - row), data[ends[row]: ends[stop]], ends[row: stop + 1] - ends[row]
             row = stop
+    pa.default_memory_pool().release_unused()
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -173,14 +173,14 @@ def test_tokens_equal_the_reference_encoder_and_decode_again(docs, rows, ranks):
     for i, t, *_ in rows:
         ids = reference.encode_ordinary(t or "")
         want[i, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256((t or "").encode()).hexdigest()] += 1
-    assert Counter(tuple(r) for r in byte_bpe.round_trip_digests(docs, ranks).collect()) == want
+    assert Counter(tuple(r) for r in byte_bpe.encode(docs, ranks).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256").collect()) == want
 
 
 def test_tokens_of_split_characters(ranks):
     bpe = byte_bpe.ByteBpe(byte_bpe.read_ranks(ranks))
     text = "naïve 👩‍🚀 𝔘 日本"
     ids = bpe.encode(text)
-    first, last = bpe.offsets(text, ids)
+    first, last = bpe.offsets(np.frombuffer(text.encode(), np.uint8), np.array(ids))
     assert bpe.decode(ids) == text and first[0] == 0 and last[-1] == len(text) and (first < last).all()
     single = [bpe.tokens.index(bytes([b])) for b in "👩".encode()]
     assert bpe.decode(single) == "👩" and bpe.decode(single[:2]) == "�"
