@@ -37,8 +37,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """doc_id and token_ids of every document; each is decoded again as a check."""
-    return byte_bpe.encode(docs, vocabulary(), offsets=False)
+    """doc_id and token_ids of every document, and each token's characters; each is decoded again as a check."""
+    return byte_bpe.encode(docs, vocabulary()).select("doc_id", "token_ids", "token_starts", "token_ends")
 
 
 STAGES = [
