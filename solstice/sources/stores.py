@@ -239,7 +239,7 @@ def changed_partitions(batch: DataFrame, root: str, keys: list[str]) -> DataFram
     values = [r[last] for r in touched.select(last).distinct().limit(LISTED_PARTITIONS + 1).collect()]
     if len(values) <= LISTED_PARTITIONS:
         stored = stored.filter(F.col(last).isin(values))
-    old = stored.join(bounded_broadcast(touched), keys, "left_semi")
+    old = stored.join(bounded_broadcast(touched), keys, "left_semi").select(*batch.columns)
     return batch.exceptAll(old).select(*keys).union(old.exceptAll(batch).select(*keys)).distinct()
 
 
