@@ -35,12 +35,13 @@ def brute_hour_means(est: pd.DataFrame) -> pd.DataFrame:
 
 
 def full_sums(est: pd.DataFrame, group: list[str], expected: pd.Series | int) -> pd.DataFrame:
-    """Sums per group, null where fewer plants than expected have an estimate."""
+    """Sums per group, each null where fewer plants than expected have that estimate."""
     g = est.groupby(group)
     out = g[["ac_mw", "clear_mw"]].sum()
-    count = g["ac_mw"].count()
-    want = count.index.get_level_values(-1).map(expected) if isinstance(expected, pd.Series) else expected
-    return out.where(pd.Series(count.to_numpy() == np.asarray(want), out.index), np.nan).reset_index()
+    want = np.asarray(out.index.get_level_values(-1).map(expected) if isinstance(expected, pd.Series) else expected)
+    for column in out.columns:
+        out[column] = out[column].where(g[column].count().to_numpy() == want, np.nan)
+    return out.reset_index()
 
 
 def test_level_totals_equal_brute_force(spark, odd, estimates):
@@ -109,8 +110,8 @@ def test_a_plant_without_a_measure_makes_totals_null_and_costs_no_row(spark, sma
     fleet = common.fleet(t)
     run = t.weather.agg(F.min("run_time")).first()[0]
     measures = ["dswrf", "dni", "dhi", "tcdc", "t2m", "w10m"]
-    noon = 14  # a lead at which the sun is up there
     weather = common.materialised(common.timed_weather(t).filter(F.col("run_time") == run).fillna(1.0, subset=measures))
+    noon = weather.filter("lead_hours BETWEEN 12 AND 17").agg(F.min("lead_hours")).first()[0]  # the sun is up there then
     plant = weather.join(fleet, ["plant_id", "region_id"], "left_semi").agg(F.min("plant_id")).first()[0]
     hole = weather.withColumn("dni", F.when((F.col("plant_id") != plant) | (F.col("lead_hours") != noon), F.col("dni")))
     unused = weather.withColumn("tcdc", F.lit(None).cast("double"))
