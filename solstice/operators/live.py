@@ -165,6 +165,52 @@ def graded_run_curve(forecasts: DataFrame, scores: DataFrame, daylight_mw: float
     )
 
 
+def sealing_hours(forecasts: DataFrame, grid_readings: DataFrame, min_intervals: int = config.MIN_INTERVALS,
+                  seal_hours: int = config.SEAL_HOURS, seal_days: int = config.SEAL_DAYS) -> DataFrame:
+    """The graded hours of every run with the instant at which the run was sealed.
+
+    ``grid_readings`` holds every publication. An hour grades from the moment its ``min_intervals``-th slot is
+    first published; a run is sealed once ``seal_hours`` of its hours grade, or ``seal_days`` after it was issued.
+    """
+    slots = grid_readings.groupBy("region_id", "interval_start").agg(
+        F.min("published_at").alias("first"), F.max(F.struct("published_at", "solar_mw", "wind_mw")).alias("now"))
+    hours = slots.groupBy("region_id", tc.hour_start("interval_start").alias("valid_time")).agg(
+        F.get(F.sort_array(F.collect_list("first")), F.lit(min_intervals - 1)).alias("graded_at"),
+        F.max("now.published_at").alias("last_published"), F.avg("now.solar_mw").alias("solar_mw"),
+    ).filter("graded_at IS NOT NULL")
+    rows = forecasts.select("region_id", "run_time", "valid_time", "p50_mw", "p90_mw").join(hours, ["region_id", "valid_time"])
+    # A run has at most its forecast hours, so both the list and the second grouping stay small.
+    runs = rows.groupBy("region_id", "run_time").agg(F.sort_array(F.collect_list("graded_at")).alias("_graded"))
+    sealed = runs.select("region_id", "run_time", F.least(
+        F.col("run_time") + F.make_dt_interval(F.lit(seal_days)), F.get("_graded", F.lit(seal_hours - 1))).alias("sealed_at"))
+    return rows.join(sealed, ["region_id", "run_time"])
+
+
+def sealed_run_changes(hours: DataFrame, grid_readings: DataFrame, min_intervals: int = config.MIN_INTERVALS,
+                       daylight_mw: float = config.BRIGHT_CEILING_MW) -> DataFrame:
+    """Runs with an hour whose observations changed after the run was sealed, and their error before and after.
+
+    ``hours`` comes from ``sealing_hours``. An hour has changed if one of its slots was absent at sealing or has
+    another value now; the same value published again changes nothing. Only hours with a publication after
+    sealing are looked at slot by slot.
+    """
+    keys = ["region_id", "run_time", "valid_time"]
+    late = hours.filter("last_published > sealed_at").select(*keys, "sealed_at")
+    version = F.struct("published_at", "solar_mw", "wind_mw")
+    slots = grid_readings.withColumn("valid_time", tc.hour_start("interval_start")).join(late, ["region_id", "valid_time"]).groupBy(
+        *keys, "interval_start").agg(F.max(F.when(F.col("published_at") <= F.col("sealed_at"), version)).alias("then"), F.max(version).alias("now"))
+    before = slots.groupBy(*keys).agg(
+        F.count("then").alias("_slots"), F.avg("then.solar_mw").alias("_then_mw"),
+        F.count_if(~F.col("then.solar_mw").eqNullSafe(F.col("now.solar_mw"))).alias("_differ"))
+    sealed_mw = F.when(F.col("_slots").isNull(), F.col("solar_mw")).when(F.col("_slots") >= min_intervals, F.col("_then_mw"))
+    bright = F.col("p90_mw") > daylight_mw
+    return hours.join(before, keys, "left").groupBy("region_id", "run_time", "sealed_at").agg(
+        F.count_if(F.col("_differ") > 0).alias("changed_hours"),
+        F.avg(F.when(bright, F.abs(F.col("p50_mw") - sealed_mw))).alias("sealed_mae"),
+        F.avg(F.when(bright, F.abs(F.col("p50_mw") - F.col("solar_mw")))).alias("current_mae"),
+    ).filter("changed_hours > 0")
+
+
 def run_catalogue(forecasts: DataFrame, scores: DataFrame, now: str,
                   daylight_mw: float = config.BRIGHT_CEILING_MW,
                   seal_hours: int = config.SEAL_HOURS, seal_days: int = config.SEAL_DAYS) -> DataFrame:

@@ -45,3 +45,33 @@ def test_archive_writes_plant_and_total_documents_once_and_open_curves_again(spa
     for kind in ("plants", "totals", "curves"):
         keys = [(d.get("region_id"), d.get("run_time")) for d in read_docs(spark, f"{archive}/{kind}")]
         assert len(keys) == len(set(keys)) == first.count()
+
+
+def test_revisions_after_sealing_are_published_once_beside_the_sealed_run(spark, scratch):
+    """Readings and forecasts made up for the test: one run, every slot published an hour after it."""
+    run, hour, slot = dt.datetime(2025, 6, 1, 6), dt.timedelta(hours=1), dt.timedelta(minutes=5)
+    forecasts = [("r", run, run + k * hour, k, 100.0, 150.0, 200.0, 150.0, 300.0, run) for k in range(1, 48)]
+    spark.createDataFrame(forecasts, "region_id string, run_time timestamp, valid_time timestamp, lead_hours int, p10_mw double, "
+                          "p50_mw double, p90_mw double, fleet_ac_mw double, fleet_clear_mw double, issued_at timestamp"
+                          ).write.parquet(f"{scratch}/issued_forecasts.parquet")
+    readings = [("r", run + hour + k * slot, 140.0, 0.0, run + 2 * hour + k * slot) for k in range(47 * 12)]
+    schema = "region_id string, interval_start timestamp, solar_mw double, wind_mw double, published_at timestamp"
+    sealed_at = readings[-1][4]
+
+    def report(extra):
+        spark.createDataFrame(readings + extra, schema).write.mode("overwrite").parquet(f"{scratch}/grid_readings.parquet")
+        found = [tuple(r) for r in documents.sealed_run_corrections(spark, scratch, f"{scratch}/archive").collect()]
+        return found, len(read_docs(spark, f"{scratch}/archive/corrections")) if found else 0
+
+    at = run + 5 * hour
+    again = ("r", at, 140.0, 0.0, run + dt.timedelta(days=9))
+    in_time = ("r", at, 20.0, 0.0, sealed_at)
+    assert report([again]) == ([], 0)
+    assert report([in_time]) == ([], 0)
+    revised = ("r", at, 260.0, 0.0, run + dt.timedelta(days=9))
+    found, published = report([revised])
+    assert found == [("r", run, sealed_at, 1, 10.0, pytest.approx(10.0 - 10.0 / 47))] and published == 1
+    assert report([revised])[1] == 1
+    later = ("r", at + hour, 0.0, 0.0, run + dt.timedelta(days=10))
+    found, published = report([revised, later])
+    assert found[0][3] == 2 and published == 2
