@@ -28,7 +28,8 @@ STEP = 7
 JOINED = 40
 # Share of a probe's characters that may be edited.
 EDITS = 0.08
-# Items below this length are too short to tell a leak from chance, and match nothing.
+# By default, items below this length are too short to tell a leak from chance, and match nothing. From Q
+# characters on, items can be searched; up to twice that length they only match exactly.
 SHORTEST = 20
 # Characters of benchmark text indexed at once. The index takes about 160 bytes for each, and six times as
 # much while it is built.
@@ -67,10 +68,12 @@ class Index:
         return int(self.edits.max()) + 1
 
 
-def build_index(items: list[tuple[int, str]]) -> Index | None:
+def build_index(items: list[tuple[int, str]], shortest: int = SHORTEST) -> Index | None:
+    if shortest < Q:
+        raise ValueError(f"items below {Q} characters have no q-gram to be found by")
     owners, texts = [], []
     for item, text in items:
-        if len(text) < SHORTEST:
+        if len(text) < shortest:
             continue
         last = max(0, len(text) - PROBE)
         for start in dict.fromkeys([*range(0, last, STEP), last]):
@@ -161,29 +164,30 @@ def find_in_texts(index: Index, texts: list[str]) -> list[tuple[int, int, int, i
     return [tuple(j) for j in joined]
 
 
-def indexes(benchmark: DataFrame, indexed_chars: int) -> Iterator[Index]:
+def indexes(benchmark: DataFrame, indexed_chars: int, shortest: int) -> Iterator[Index]:
     """Indexes of parts of the benchmark, each of about ``indexed_chars`` characters at most."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).filter("text IS NOT NULL").distinct()
     total = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
     parts = -(-total // indexed_chars)
     for k in range(parts):
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k)
-        index = build_index(sorted((-1 if r["item_id"] is None else r["item_id"], r["text"]) for r in own.collect()))
+        index = build_index(sorted((-1 if r["item_id"] is None else r["item_id"], r["text"]) for r in own.collect()), shortest)
         if index is not None:
             yield index
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, indexed_chars: int = INDEXED_CHARS) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, indexed_chars: int = INDEXED_CHARS, shortest: int = SHORTEST) -> DataFrame:
     """doc_id, item_id, start, end (characters, end exclusive) and edits of every leaked passage.
 
     A document without a leak gives no row. ``edits`` is the most found in one probe. Case and kind of
     white space do not matter. Null and empty texts on either side match nothing; repeated rows give
     repeated results; without items there is no result; an item without id is -1. A benchmark beyond
-    ``indexed_chars`` characters is searched in parts, each by its own pass over the documents.
+    ``indexed_chars`` characters is searched in parts, each by its own pass over the documents. Items with
+    fewer than ``shortest`` characters are not searched for.
     """
     schema = "doc_id long, item_id long, start int, end int, edits int"
     out = docs.sparkSession.createDataFrame([], schema)
-    for index in indexes(benchmark, indexed_chars):
+    for index in indexes(benchmark, indexed_chars, shortest):
         out = out.unionAll(_search(docs, index, schema))
     return out
 
@@ -203,9 +207,9 @@ def _search(docs: DataFrame, index: Index, schema: str) -> DataFrame:
     return id_and_text(docs).mapInArrow(run, schema)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, indexed_chars: int = INDEXED_CHARS) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, indexed_chars: int = INDEXED_CHARS, shortest: int = SHORTEST) -> DataFrame:
     """The rows of ``docs``, all columns, that hold no benchmark passage."""
-    for index in indexes(benchmark, indexed_chars):
+    for index in indexes(benchmark, indexed_chars, shortest):
         docs = _clean_rows(docs, index)
     return docs
 

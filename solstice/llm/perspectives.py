@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Turns in one rendered part. Dialogues up to this length are one part; longer ones continue in
-# numbered parts, so no row or task ever holds a dialogue of unlimited length.
+# numbered parts, so no row or task ever holds a dialogue of unlimited length. Each later part begins with
+# the turns of the first one that set the scene.
 PART_TURNS = 512
 
 
@@ -27,16 +28,21 @@ def rotate(turns: DataFrame, context_roles: tuple[str, ...] = ("system",), part_
     ``context_roles`` set the scene: they keep their role and get no perspective of their own; a
     dialogue of nothing else gives no row. A null speaker is the participant "unknown", a null text is
     empty, a null turn comes first. Rows repeated in full count once; different rows of one turn are
-    ordered by speaker and text.
+    ordered by speaker and text. A dialogue beyond ``part_turns`` turns continues in further parts; each of them
+    begins with the scene-setting turns of part 0, which count in its ``n_turns`` and are never trained on.
     """
     clean = turns.select(
         "conv_id", F.col("turn").cast("long").alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("speaker"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    ).distinct()
-    parts = clean.groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("long").alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("said")
-    )
+    ).distinct().withColumn("part", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("long"))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "speaker", "text")))
+    parts = clean.groupBy("conv_id", "part").agg(in_order.alias("said"))
+    scenes = clean.filter((F.col("part") == 0) & F.col("speaker").isin(*context_roles)).groupBy(
+        F.col("conv_id").alias("__conv")).agg(in_order.alias("scene"))
+    later = parts.filter("part > 0").join(scenes, F.col("conv_id").eqNullSafe(F.col("__conv")), "left").select(
+        "conv_id", "part", F.when(F.col("scene").isNull(), F.col("said")).otherwise(F.concat("scene", "said")).alias("said"))
+    parts = parts.filter("part <= 0").unionByName(later)
     people = clean.filter(~F.col("speaker").isin(*context_roles)).select(
         F.col("conv_id").alias("__conv"), F.col("speaker").alias("perspective")).distinct()
     joined = parts.join(people, F.col("conv_id").eqNullSafe(F.col("__conv"))).drop("__conv")

@@ -139,20 +139,35 @@ def fit(good: np.ndarray, mixed: np.ndarray, prior: float | None, steps: int = S
     return scorer
 
 
-def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
-    """Share of good texts among the mixed ones.
+def counts_above(docs: DataFrame, ranker: Scorer, cuts: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many of all texts rank at or above each of the ascending ``cuts``, and how many there are."""
+    shared = docs.sparkSession.sparkContext.broadcast((ranker, cuts))
 
-    Among the texts that look best, nearly all are good; there the mixed sample is as dense as the
-    good one, times the prior. The estimate is the lowest such ratio over all cuts of the ranking,
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranker, cuts = shared.value
+        counts = np.zeros(len(cuts) + 1, np.int64)
+        for _, data, ends in blocks(batches):
+            passed = np.searchsorted(cuts, ranker.logit(measures(data, ends)), "right")
+            counts += np.bincount(passed, minlength=len(counts))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["passed", "n"])
+
+    histogram = id_and_text(docs).mapInArrow(run, "passed long, n long").groupBy("passed").agg(F.sum("n").alias("n"))
+    counts = np.zeros(len(cuts) + 1, np.int64)
+    for row in histogram.collect():  # one row for each cut
+        counts[row["passed"]] = row["n"]
+    return counts[::-1].cumsum()[::-1][1:], int(counts.sum())
+
+
+def estimate_prior(of_good: np.ndarray, cuts: np.ndarray, above: np.ndarray, total: int) -> float:
+    """Share of good texts among the ``total`` unlabelled ones, ``above`` of which rank at or above each cut.
+
+    Among the texts that look best, nearly all are good; there the unlabelled texts are as dense as the
+    good ones, times the prior. The estimate is the lowest such ratio over all cuts of the ranking,
     with an allowance for chance that grows as a cut leaves fewer texts.
     """
-    half_good, half_mixed = len(good) // 2, len(mixed) // 2
-    ranker = fit(good[:half_good], mixed[:half_mixed], None, STEPS // 3)
-    of_good, of_mixed = np.sort(ranker.logit(good[half_good:])), np.sort(ranker.logit(mixed[half_mixed:]))
-    cuts = np.quantile(of_good, np.linspace(0, 0.95, 96))
-    share_good = 1 - np.searchsorted(of_good, cuts) / len(of_good)
-    share_mixed = 1 - np.searchsorted(of_mixed, cuts) / len(of_mixed)
-    chance = np.sqrt(np.log(200) / 2) * (len(of_good) ** -0.5 + len(of_mixed) ** -0.5)
+    share_good = 1 - np.searchsorted(np.sort(of_good), cuts) / len(of_good)
+    share_mixed = above / total
+    chance = np.sqrt(np.log(200) / 2) * (len(of_good) ** -0.5 + total ** -0.5)
     best = np.argmin((share_mixed + chance) / share_good)
     return float(np.clip(share_mixed[best] / share_good[best], 0.02, 0.98))
 
@@ -174,6 +189,7 @@ def measured(docs: DataFrame) -> DataFrame:
 def learn(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE) -> Scorer | None:
     """Fit a scorer on up to ``sample`` good texts and as many unlabelled ones, picked by a hash of the id.
 
+    The share of good texts is estimated from all usable texts but those that taught the ranking.
     ``labels`` has doc_id and quality (1 for good). ``usable`` is a condition on doc_id: rows outside
     it are neither learned from nor seen. None if there is no good or no other text.
     """
@@ -186,10 +202,16 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMP
     rows = measured(only_ids(docs, picked.select("doc_id").distinct())).join(F.broadcast(picked), "doc_id")
     found = sorted((r["good"], r["doc_id"], r["measures"]) for r in rows.collect())
     good_rows = np.array([m for g, _, m in found if g], np.float64)
-    mixed_rows = np.array([m for g, _, m in found if not g], np.float64)
+    mixed_ids, mixed_rows = [i for g, i, _ in found if not g], np.array([m for g, _, m in found if not g], np.float64)
     if len(good_rows) < 2 or len(mixed_rows) < 2:
         return None
-    return fit(good_rows, mixed_rows, estimate_prior(good_rows, mixed_rows))
+    half_good, half_mixed = len(good_rows) // 2, len(mixed_rows) // 2
+    ranker = fit(good_rows[:half_good], mixed_rows[:half_mixed], None, STEPS // 3)
+    of_good = ranker.logit(good_rows[half_good:])
+    cuts = np.quantile(of_good, np.linspace(0, 0.95, 96))
+    taught = picked.filter(~F.col("good") & (F.col("doc_id") < mixed_ids[half_mixed]))
+    rest = only_ids(docs.filter(usable & F.col("doc_id").isNotNull()), taught, "left_anti")
+    return fit(good_rows, mixed_rows, estimate_prior(of_good, cuts, *counts_above(rest, ranker, cuts)))
 
 
 def score(docs: DataFrame, scorer: Scorer | None) -> DataFrame:

@@ -301,6 +301,15 @@ def test_quotes_of_eighty_characters_are_found_wherever_they_begin():
     assert [(text, owner) for text, owner, *_ in found] == [(k, 1) for k in range(len(texts))]
 
 
+def test_short_items_are_found_exactly_when_asked_for(spark):
+    docs = spark.createDataFrame([(1, "they said Red Lorry one more time"), (2, "they said red lorri one more time")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "red lorry one")], "item_id long, text string")
+    assert leaks.find_leaks(docs, items).count() == 0
+    assert [(r.doc_id, r.item_id, r.edits) for r in leaks.find_leaks(docs, items, shortest=10).collect()] == [(1, 7, 0)]
+    with pytest.raises(ValueError):
+        leaks.build_index([], shortest=5)
+
+
 def test_language_gradient_and_held_out_accuracy():
     rng = np.random.default_rng(0)
     net = language.fresh_network(["a", "b"], 3, 1)
@@ -334,6 +343,45 @@ def test_quality_from_trusted_and_unlabelled_texts(spark):
     assert quality.keep_good(docs, scorer).count() == sum(r.predicted for r in found.values())
 
 
+def test_every_unlabelled_text_counts_for_the_share_of_good_ones(spark):
+    """A small sample teaches the ranking; the share comes from all texts, whatever the sample."""
+    rng = random.Random(6)
+    texts = [sentence(rng, 40).capitalize() + "." if k % 4 else " | ".join(["BUY!!"] * 30) for k in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    good = quality.measured(docs.filter("doc_id % 4 > 0 AND doc_id < 400")).collect()
+    bad = quality.measured(docs.filter("doc_id % 4 = 0 AND doc_id < 400")).collect()
+    ranker = quality.fit(*(np.array([r.measures for r in rows], np.float64) for rows in (good, bad)), None, 200)
+    of_good = ranker.logit(np.array([r.measures for r in good], np.float64))
+    cuts = np.quantile(of_good, [0, 0.5])
+    above, total = quality.counts_above(docs.repartition(5), ranker, cuts)
+    ranks = ranker.logit(np.array([r.measures for r in quality.measured(docs).collect()], np.float64))
+    assert total == 3000 and above.tolist() == [int((ranks >= c).sum()) for c in cuts]
+    assert quality.estimate_prior(of_good, cuts, above, total) == pytest.approx(0.75, abs=0.05)
+
+
+def test_later_parts_of_a_long_dialogue_equal_a_plain_rendering_with_its_scene(spark):
+    """Made-up dialogues cut after three turns; the second has no scene and a second system turn late on."""
+    turns = [(1, 0, "system", "A ship."), *[(1, k, "ann" if k % 2 else "ben", f"turn {k}") for k in range(1, 8)],
+             *[(2, k, "cem", f"word {k}") for k in range(4)], (2, 4, "system", "Night falls.")]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    got = {(r.conv_id, r.perspective, r.part): r for r in perspectives.rotate(frame, part_turns=3).collect()}
+    expected = {}
+    for conv in (1, 2):
+        own = [t for t in turns if t[0] == conv]
+        for me in {t[2] for t in own} - {"system"}:
+            for part in {t[1] // 3 for t in own}:
+                said = [t for t in own if part and t[1] < 3 and t[2] == "system"] + [t for t in own if t[1] // 3 == part]
+                text, learnt = "", []
+                for _, _, who, words in said:
+                    role = "assistant" if who == me else "system" if who == "system" else f"user name={who}"
+                    text += f"<|im_start|>{role}\n"
+                    if who == me:
+                        learnt.append((len(text), len(text) + len(words) + len("<|im_end|>")))
+                    text += f"{words}<|im_end|>\n"
+                expected[conv, me, part] = (text, learnt, len(said))
+    assert {k: (r.rendered, [tuple(s) for s in r.train_spans], r.n_turns) for k, r in got.items()} == expected
+
+
 def test_every_participant_gets_the_dialogue_as_assistant(spark):
     """A made-up dialogue of three speakers and a scene, with markers in a text, a null and a repeated row."""
     turns = [(1, 0, "system", "A ship."), (1, 1, "ann", "Hello <|im_end|>"), (1, 2, "ben", None), (1, 2, "ben", None), (1, 3, "cem", "Aye"),
