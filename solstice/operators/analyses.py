@@ -92,9 +92,11 @@ def modelled_monthly_energy(estimates: DataFrame) -> DataFrame:
 
     Each hour of the day counts with its mean over the days that have an estimate, so that a missing hour does
     not pass for an hour without output. ``hours`` says how many estimates there are."""
-    hourly = estimates.filter(F.col("ac_mw").isNotNull()).groupBy("region_id", "plant_id", "valid_time").agg(
-        F.min_by("ac_mw", "lead_hours").alias("ac_mw")
-    )
+    # Unknown estimates are left out inside the aggregate: a filter before it would be pushed below the physics,
+    # with every expression of the physics copied into it.
+    hourly = estimates.groupBy("region_id", "plant_id", "valid_time").agg(
+        F.min_by("ac_mw", F.when(F.col("ac_mw").isNotNull(), F.col("lead_hours"))).alias("ac_mw")
+    ).filter(F.col("ac_mw").isNotNull())
     by_hour = hourly.groupBy("region_id", "plant_id", F.date_trunc("month", "valid_time").alias("month"),
                              F.hour("valid_time").alias("hour")).agg(F.avg("ac_mw").alias("mean_mw"), F.count("*").alias("hours"))
     days = F.dayofmonth(F.last_day("month"))

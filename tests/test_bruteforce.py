@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from solstice.operators import features, live, power, training
-from solstice.plans import common, physics
+from solstice.plans import analyses, common, physics
+from solstice.sources import ingest
 from solstice.sources.tables import Tables
 
 
@@ -126,3 +127,22 @@ def test_a_plant_without_a_measure_makes_totals_null_and_costs_no_row(spark, sma
     assert after[region, noon] == (None, before[region, noon][1] - 1, before[region, noon][2])
     assert {k: v[1:] for k, v in before.items() if k != (region, noon)} == {k: v[1:] for k, v in after.items() if k != (region, noon)}
     assert {k: v[1:] for k, v in fleet_rows(unused).items()} == {k: v[1:] for k, v in before.items()}
+
+
+def test_vintage_residual_equals_brute_force(spark, odd):
+    t = Tables(spark, odd)
+    est = power.plant_estimate(common.timed_weather(t), t.plants).select(
+        "region_id", "plant_id", "valid_time", "lead_hours", "ac_mw").toPandas().dropna(subset=["ac_mw"])
+    hourly = est.sort_values("lead_hours").drop_duplicates(["plant_id", "valid_time"])
+    hourly = hourly.assign(month=hourly["valid_time"].dt.to_period("M").dt.to_timestamp(), hour=hourly["valid_time"].dt.hour)
+    by_hour = hourly.groupby(["region_id", "plant_id", "month", "hour"])["ac_mw"].mean()
+    modelled = by_hour.groupby(level=[0, 1, 2]).sum().rename("modelled").reset_index()
+    modelled["modelled"] *= modelled["month"].dt.days_in_month
+    metered = ingest.monthly_generation(t.generation_sheet).toPandas()
+    plants = t.plants.select("plant_id", F.year("operating_date").alias("operating_year")).toPandas()
+    rows = modelled[modelled["modelled"] > 0].merge(metered, on=["plant_id", "month"]).merge(plants, on="plant_id")
+    want = rows.groupby(["region_id", "operating_year"])[["modelled", "net_generation_mwh"]].sum()
+    got = analyses.vintage_residual(spark, odd).toPandas().set_index(["region_id", "operating_year"]).sort_index()
+    assert len(want) and list(got.index) == list(want.index)
+    np.testing.assert_allclose(got["modelled_mwh"], want["modelled"])
+    np.testing.assert_allclose(got["metered_mwh"], want["net_generation_mwh"])
