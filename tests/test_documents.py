@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 
@@ -34,6 +35,17 @@ def test_ragged_documents_are_refused(spark, scratch):
         write_json_documents(df, f"{scratch}/bad", arrays=["p50_mw"])
 
 
+def test_documents_of_a_run_share_a_folder_and_are_replaced_one_by_one(spark, scratch):
+    def write(*rows):
+        write_json_documents(spark.createDataFrame([(r, dt.datetime(2025, 1, day, 6), v) for r, day, v in rows],
+                                                   "region_id string, run_time timestamp, v int"), f"{scratch}/docs")
+    write(("a", 1, 1), ("b", 1, 2), ("a", 2, 3))
+    write(("b", 1, 9), ("c", 1, 4))
+    assert sorted((d["region_id"], d["run_time"][8:10], d["v"]) for d in read_docs(spark, f"{scratch}/docs")) == [
+        ("a", "01", 1), ("a", "02", 3), ("b", "01", 9), ("c", "01", 4)]
+    assert len([name for name in os.listdir(f"{scratch}/docs") if "=" in name]) == 2
+
+
 def test_archive_writes_plant_and_total_documents_once_and_open_curves_again(spark, odd, scratch):
     archive = f"{scratch}/archive"
     first = documents.archive_refresh(spark, odd, archive)

@@ -140,7 +140,7 @@ def test_a_damaged_document_is_reported(spark, small, scratch):
     archive = f"{scratch}/archive"
     documents.archive_refresh(spark, small, archive)
     assert documents.audit_documents(spark, small, archive).count() == 0
-    damaged = glob.glob(f"{archive}/curves/region_id=*/run_key=*")[0]
+    damaged = glob.glob(f"{archive}/curves/run_key=*")[0]
     for path in glob.glob(f"{damaged}/*") + glob.glob(f"{damaged}/.*crc"):
         shutil.move(path, scratch)
     with open(f"{damaged}/part.txt", "w") as file:  # deliberately damaged, made up for this test
