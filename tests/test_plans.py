@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import re
 
-from solstice.operators import features, power
+from pyspark.sql import functions as F
+
+from solstice.operators import features, learning, power
 from solstice.plans import common
 from solstice.sources import ingest
 from solstice.sources.tables import Tables
@@ -41,3 +43,24 @@ def test_run_filter_reaches_the_scan(spark, small):
     t = Tables(spark, small)
     text = plan_text(ingest.weather_scan(t.weather, t.plants, ["2025-12-28 06:00:00"]))
     assert any("PushedFilters" in s and "run_time" in s.split("PushedFilters")[1] for s in weather_scans(text))
+
+
+class Adds:
+    """Stands in for a fitted pipeline: adds one constant column."""
+
+    def __init__(self, name: str):
+        self.name = name
+
+    def transform(self, df):
+        return df.withColumn(self.name, F.lit(1.0))
+
+
+def test_predicting_never_shuffles_rows_by_leaf_however_large_the_quantile_table_is_planned(spark):
+    few = spark.range(10**8).filter("id < 1")  # planned as 800 MB
+    keys = [f"named_struct('region_id', CAST({region} AS STRING), 'leaf', CAST({leaf} AS DOUBLE))" for region, leaf in (("'r'", 1), ("null", 1), ("null", "null"))]
+    quantiles = few.select(F.expr(f"inline(array({', '.join(keys)}))"), *[F.lit(0.1).alias(q) for q in ("q10", "q50", "q90")])
+    model = learning.BandModel(Adds("pred"), Adds("leaf"), quantiles, ["fleet_ac_mw", "fleet_clear_mw"])
+    rows = spark.createDataFrame([("r", 5.0, 9.0)], "region_id string, fleet_ac_mw double, fleet_clear_mw double")
+    predicted = learning.predict_ratios(model, rows)
+    assert "SortMergeJoin" not in plan_text(predicted) and "ShuffledHashJoin" not in plan_text(predicted)
+    assert predicted.first()["ratio_p50"] == 1.1
