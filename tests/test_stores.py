@@ -52,3 +52,20 @@ def test_a_generation_sheet_without_a_month_is_refused(spark, small):
     sheet = spark.read.parquet(f"{small}/generation_sheet.parquet").drop("netgen_may")
     with pytest.raises(stores.TableCheckError, match="may"):
         ingest.monthly_generation(sheet)
+
+
+def test_rejected_rows_share_a_folder_per_run_and_a_replay_replaces_its_own(spark, scratch):
+    store = f"{scratch}/rejected"
+
+    def reject(*rows):
+        stores.quarantine_write(spark.createDataFrame(rows, "region_id string, run_key string, plant_id long, reason string"), store)
+
+    def kept():
+        return sorted(tuple(r) for r in spark.read.parquet(store).select("region_id", "run_key", "plant_id").collect())
+
+    reject(("a", "r1", 1, "x"), ("b", "r1", 2, "x"), (None, "r2", 3, "x"))
+    assert sorted(f for f in os.listdir(store) if "=" in f) == ["run_key=r1", "run_key=r2"]
+    reject(("a", "r1", 4, "x"))
+    assert kept() == [("a", "r1", 4), ("b", "r1", 2), ("unknown", "r2", 3)]
+    reject(("a", "r1", 4, "x"))
+    assert kept() == [("a", "r1", 4), ("b", "r1", 2), ("unknown", "r2", 3)]
