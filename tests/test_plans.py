@@ -64,3 +64,10 @@ def test_predicting_never_shuffles_rows_by_leaf_however_large_the_quantile_table
     predicted = learning.predict_ratios(model, rows)
     assert "SortMergeJoin" not in plan_text(predicted) and "ShuffledHashJoin" not in plan_text(predicted)
     assert predicted.first()["ratio_p50"] == 1.1
+
+
+def test_zone_power_reads_the_weather_once_for_zones_and_fleet(spark, small):
+    t = Tables(spark, small)
+    fleet = common.fleet(t)
+    scans = weather_scans(plan_text(features.zone_power(common.plant_estimates(t, fleet), fleet)))
+    assert len([s for s in scans if "dswrf" in s]) == 1
