@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from solstice.operators import features, learning, power
+from solstice.operators import features, learning, power, training
 from solstice.plans import common
 from solstice.sources import ingest
 from solstice.sources.tables import Tables
@@ -71,3 +71,12 @@ def test_zone_power_reads_the_weather_once_for_zones_and_fleet(spark, small):
     fleet = common.fleet(t)
     scans = weather_scans(plan_text(features.zone_power(common.plant_estimates(t, fleet), fleet)))
     assert len([s for s in scans if "dswrf" in s]) == 1
+
+
+def test_plant_rows_move_once_for_zone_sums_and_hour_means(spark, small):
+    t = Tables(spark, small)
+    text = plan_text(training.feature_table(common.timed_weather(t), common.fleet(t), t.plants, t.regions, common.presence(t)))
+    moves = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
+    keys = [sorted(re.findall(r"([a-z_]+)#", m)) for m in moves]
+    assert ["region_id", "run_time", "valid_time"] not in keys
+    assert keys.count(["plant_id", "region_id", "run_time", "valid_time"]) == 1
