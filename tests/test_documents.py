@@ -87,3 +87,9 @@ def test_revisions_after_sealing_are_published_once_beside_the_sealed_run(spark,
     later = ("r", at + hour, 0.0, 0.0, run + dt.timedelta(days=10))
     found, published = report([revised, later])
     assert found[0][3] == 2 and published == 2
+
+
+def test_the_archive_grades_forecasts_once(spark, odd, scratch):
+    """What a refresh returns is read from its graded rows, not computed from the tables again."""
+    plan = documents.archive_refresh(spark, odd, f"{scratch}/archive")._jdf.queryExecution().toString()
+    assert "published_at" not in plan and "issued_at" not in plan
