@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from solstice.operators import features, learning, power, training
+from solstice.operators import features, learning, power, splits, training
 from solstice.plans import common
 from solstice.sources import ingest
 from solstice.sources.tables import Tables
@@ -80,3 +80,11 @@ def test_plant_rows_move_once_for_zone_sums_and_hour_means(spark, small):
     keys = [sorted(re.findall(r"([a-z_]+)#", m)) for m in moves]
     assert ["region_id", "run_time", "valid_time"] not in keys
     assert keys.count(["plant_id", "region_id", "run_time", "valid_time"]) == 1
+
+
+def test_rows_are_never_shuffled_by_region_for_their_period(spark):
+    many = spark.range(10**8).filter("id < 2")  # planned as 800 MB
+    rows = many.selectExpr("'r' AS region_id", "timestamp '2025-01-01' + make_interval(0, id * 3) AS run_time", "run_time AS valid_time")
+    split = splits.trailing_split(rows, 12, 1, 1)
+    assert "SortMergeJoin" not in plan_text(split) and "ShuffledHashJoin" not in plan_text(split)
+    assert sorted(r["period"] for r in split.collect()) == ["test", "train"]
