@@ -88,3 +88,23 @@ def test_rows_are_never_shuffled_by_region_for_their_period(spark):
     split = splits.trailing_split(rows, 12, 1, 1)
     assert "SortMergeJoin" not in plan_text(split) and "ShuffledHashJoin" not in plan_text(split)
     assert sorted(r["period"] for r in split.collect()) == ["test", "train"]
+
+
+def shuffled_columns(node) -> list[list[str]]:
+    """The column names of every shuffle of a physical plan."""
+    children = [node.children().apply(i) for i in range(node.children().size())]
+    own = [[node.output().apply(i).name() for i in range(node.output().size())]] if node.getClass().getSimpleName() == "ShuffleExchangeExec" else []
+    return own + [columns for child in children for columns in shuffled_columns(child)]
+
+
+def test_wide_training_rows_are_shuffled_once(spark, small):
+    many = spark.range(10**8).filter("id < 1")  # planned as 800 MB
+    found_later = ("solar_mw", "n_intervals", "baseline_clear_sky_mw", "baseline_smart_mw")
+    times = {"run_time", "valid_time"}
+    rows = many.select(F.lit("r").alias("region_id"), *[
+        F.timestamp_seconds("id").alias(c) if c in times else F.col("id").cast("double").alias(c)
+        for c in training.TRAINING_COLUMNS if c not in found_later])
+    labels = many.select(F.lit("r").alias("region_id"), F.timestamp_seconds("id").alias("valid_time"), F.lit(1.0).alias("solar_mw"), F.lit(12).alias("n_intervals"))
+    table = training.training_table(rows, labels, Tables(spark, small).regions)
+    moved = shuffled_columns(table._jdf.queryExecution().executedPlan().initialPlan())
+    assert len([columns for columns in moved if "fleet_cos_zenith" in columns]) == 1
