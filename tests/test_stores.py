@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from solstice import config
 from solstice.operators import registry
 from solstice.sources import ingest, stores
 
@@ -69,3 +70,15 @@ def test_rejected_rows_share_a_folder_per_run_and_a_replay_replaces_its_own(spar
     assert kept() == [("a", "r1", 4), ("b", "r1", 2), ("unknown", "r2", 3)]
     reject(("a", "r1", 4, "x"))
     assert kept() == [("a", "r1", 4), ("b", "r1", 2), ("unknown", "r2", 3)]
+
+
+def test_a_store_by_run_holds_all_regions_of_a_run_in_one_partition(spark, scratch):
+    """Two made-up plants in two regions: the number of partitions must not grow with the regions."""
+    plants = spark.createDataFrame([(1, "a"), (2, "b")], "plant_id long, region_id string")
+    run = "timestamp'2025-06-01 06:00:00'"
+    weather = spark.range(1, 3).selectExpr(
+        "id AS plant_id", f"{run} AS run_time", f"{run} + INTERVAL 1 HOUR AS valid_time", "1 AS lead_hours", f"{run} AS landed_at",
+        *[f"1D AS {m}" for m in config.MEASURES])
+    ingest.land_weather(weather, plants, f"{scratch}/runs", partition_cols=("run_key",))
+    assert len([f for f in os.listdir(f"{scratch}/runs") if "=" in f]) == 1
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/runs").select("region_id", "plant_id").collect()) == [("a", 1), ("b", 2)]
