@@ -151,6 +151,24 @@ def monthly_energy_balance(labels: DataFrame, curtailment: DataFrame, generation
 ISSUE_HOURS = (0, 6, 12, 18)
 
 
+def comparable_days(hours: DataFrame, issue_hours: tuple[int, ...] = ISSUE_HOURS) -> DataFrame:
+    """(region_id, day) of the UTC days with an hour that runs of every issue time reach, and of the days after them.
+
+    ``hours`` has (region_id, run_time, valid_time). Only these days can count in ``lead_error_growth``; an hour's mean also
+    needs the next instant, which may lie on the next day.
+    """
+    reached = hours.groupBy("region_id", "valid_time").agg(
+        *[F.max(F.hour("run_time") == h).alias(f"_{h}") for h in issue_hours]).filter(" AND ".join(f"_{h}" for h in issue_hours))
+    day = F.to_date("valid_time")
+    return reached.select("region_id", F.explode(F.array(day, F.date_add(day, 1))).alias("day")).distinct()
+
+
+def on_days(weather: DataFrame, plants: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of ``weather`` valid on the given days of their plant's region; ``days`` has a row per region and day at most."""
+    rows = weather.join(bounded_broadcast(plants.select("plant_id", "region_id")), "plant_id").withColumn("day", F.to_date("valid_time"))
+    return rows.join(F.broadcast(days), ["region_id", "day"], "left_semi").select(*weather.columns)
+
+
 def lead_error_growth(hours: DataFrame, labels: DataFrame, regions: DataFrame, issue_hours: tuple[int, ...] = ISSUE_HOURS,
                       bucket_hours: int = config.LEAD_BUCKET_HOURS) -> DataFrame:
     """Physics error by lead at the same time of day, from hours that runs of every issue time forecast.

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from solstice.operators import audits, baselines, features, learning, splits
+from solstice.operators import analyses, audits, baselines, features, learning, splits
 from solstice.sources import ingest
 from solstice.sources.stores import TableCheckError, changed_partitions, upsert, write_checked, write_run_partitions
 
@@ -288,3 +288,15 @@ def test_large_negatives_keep_small_night_negatives_out(spark):
     got = {r["region_id"]: tuple(r)[1:] for r in audits.audit_large_negatives(df).collect()}
     assert got["r"] == (2, T0 + dt.timedelta(minutes=5), T0 + dt.timedelta(hours=2), -150.0)
     assert got["q"] == (0, None, None, None)
+
+
+def test_only_days_that_every_issue_time_reaches_go_through_the_physics(spark):
+    """Made-up runs: region a has all four issue times on 2 June, region b the 06:00 run alone."""
+    at = lambda day, hour: dt.datetime(2025, 6, day, hour)
+    hours = [("a", at(1, h), at(2, 12)) for h in (0, 6, 12, 18)] + [("a", at(4, 6), at(5, 12)), ("b", at(1, 6), at(2, 12))]
+    days = analyses.comparable_days(spark.createDataFrame(hours, "region_id string, run_time timestamp, valid_time timestamp"))
+    assert sorted(tuple(r) for r in days.collect()) == [("a", dt.date(2025, 6, 2)), ("a", dt.date(2025, 6, 3))]
+    plants = spark.createDataFrame([(1, "a"), (2, "b")], "plant_id long, region_id string")
+    weather = spark.createDataFrame([(p, at(d, 12)) for p in (1, 2) for d in (2, 3, 5)], "plant_id long, valid_time timestamp")
+    kept = analyses.on_days(weather, plants, days)
+    assert sorted(tuple(r) for r in kept.collect()) == [(1, at(2, 12)), (1, at(3, 12))]
