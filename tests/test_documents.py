@@ -93,3 +93,9 @@ def test_the_archive_grades_forecasts_once(spark, odd, scratch):
     """What a refresh returns is read from its graded rows, not computed from the tables again."""
     plan = documents.archive_refresh(spark, odd, f"{scratch}/archive")._jdf.queryExecution().toString()
     assert "published_at" not in plan and "issued_at" not in plan
+
+
+def test_corrections_take_what_is_observed_from_the_sealing_hours(spark, odd, scratch, monkeypatch):
+    """The readings are large: they are not averaged to hours a second time."""
+    monkeypatch.setattr(documents.common, "labels", lambda t: pytest.fail("labels were computed again"))
+    assert documents.sealed_run_corrections(spark, odd, f"{scratch}/archive").columns[:2] == ["region_id", "run_time"]
